@@ -73,25 +73,3 @@ def upsert_rows(last: DataFrame, on: _dt.date | str | None = None) -> DataFrame:
     )
     stamped = add_date_parts(rows.withColumn("processed_on", processing_date(on)))
     return stamped.withColumn("reasons", schema.broken_rules())
-
-
-def merge_changes(
-    lake: DataFrame, changes: DataFrame, on: _dt.date | str | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge the feed into lake rows.
-
-    Returns ``(table_after, rejected, touched_ids)``: rows of sales without events stay as
-    they are (repeats included); a sale whose last event is a delete loses all its rows; a
-    sale whose last event is an insert or update is replaced by one row with the event's
-    values, or removed and reported in ``rejected`` when that row breaks the contract.
-    Applying the same feed twice gives the same table.
-    """
-    last = last_events(changes)
-    touched = last.select("sale_id")
-    untouched = lake.join(touched, "sale_id", "left_anti")
-    upserts = upsert_rows(last, on)
-    accepted = upserts.where(F.size("reasons") == 0).select(*schema.LAKE_COLUMNS)
-    rejected = upserts.where(F.size("reasons") > 0).select(
-        "change_id", "sale_id", "op", "changed_at", "reasons"
-    )
-    return untouched.select(*schema.LAKE_COLUMNS).unionByName(accepted), rejected, touched

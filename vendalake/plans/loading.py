@@ -201,27 +201,44 @@ def merge_into_lake(
     rejected_path: str,
     on: _dt.date | str | None = None,
 ) -> int:
-    """Upsert a change feed into the lake table; return the number of rejected events.
+    """Upsert a change feed into the lake table; return the number of rejected events."""
+    last = changes.last_events(feed)
+    upserts = changes.upsert_rows(last, on)
+    accepted = upserts.where(F.size("reasons") == 0).select(*schema.LAKE_COLUMNS)
+    rejected = upserts.where(F.size("reasons") > 0).select(
+        "change_id", "sale_id", "op", "changed_at", "reasons"
+    )
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    rewrite_sales(spark, table, last.select("sale_id"), accepted)
+    n_rejected = spark.read.parquet(rejected_path).count()
+    log.info("merged change feed into %s; %s events rejected", table, n_rejected)
+    return n_rejected
+
 
-    The merged rows of the touched days are checkpointed before the table is rewritten,
-    since they are computed from the table itself.
+def rewrite_sales(spark: SparkSession, table: str, touched: DataFrame, replacements: DataFrame) -> None:
+    """Replace every lake row of the ``touched`` sale ids by ``replacements`` (lake rows; a
+    touched sale without a replacement is removed), rewriting only the day partitions that
+    held or will hold those sales. Days left without rows are dropped.
+
+    The new contents of the touched days are checkpointed before the table is rewritten,
+    since they are computed from the table itself. Running it again with the same inputs
+    leaves the same table, so a retried step is harmless.
     """
     current = lake.lake_scan(spark, table)
-    after, rejected, touched = changes.merge_changes(current, feed, on)
-    rejected.write.mode("overwrite").parquet(rejected_path)
+    touched = touched.select("sale_id").distinct()
+    parts = schema.PARTITION_COLUMNS
     days = (
-        current.join(touched, "sale_id", "left_semi").select(*schema.PARTITION_COLUMNS)
-        .unionByName(after.join(touched, "sale_id", "left_semi").select(*schema.PARTITION_COLUMNS))
+        current.join(touched, "sale_id", "left_semi").select(*parts)
+        .unionByName(replacements.select(*parts))
         .distinct()
+        .checkpoint(eager=True)
     )
-    rewritten = after.join(F.broadcast(days), schema.PARTITION_COLUMNS, "left_semi").checkpoint(eager=True)
-    days = days.checkpoint(eager=True)
+    # Touched days are calendar days, so their list is bounded by the calendar.
+    kept = current.join(F.broadcast(days), parts, "left_semi").join(touched, "sale_id", "left_anti")
+    rewritten = kept.unionByName(replacements.select(*schema.LAKE_COLUMNS)).checkpoint(eager=True)
     lake.overwrite_partitions(rewritten, table)
-    emptied = days.join(rewritten.select(*schema.PARTITION_COLUMNS), schema.PARTITION_COLUMNS, "left_anti")
+    emptied = days.join(rewritten.select(*parts), parts, "left_anti")
     lake.drop_days(spark, table, emptied)
-    n_rejected = spark.read.parquet(rejected_path).count()
-    log.info("merged change feed into %s; %s events rejected", table, n_rejected)
-    return n_rejected
 
 
 _LAST_EVENT_SQL = (

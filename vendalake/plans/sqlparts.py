@@ -4,30 +4,39 @@ The silver rule in SQL: strict ISO dates (exactly ``yyyy-MM-dd``, a real day), t
 first row per sale id by the survivor order, NULLs last.
 """
 
-SILVER_SQL = """
-SELECT sale_id, sale_date, product_id, customer_id, quantity, unit_price, amount, seller_id,
-       region, extracted_at, raw_sale_date
-FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY sale_id
-      ORDER BY sale_date ASC NULLS LAST, product_id ASC NULLS LAST, customer_id ASC NULLS LAST,
-               quantity ASC NULLS LAST, unit_price ASC NULLS LAST, amount ASC NULLS LAST,
-               seller_id ASC NULLS LAST, region ASC NULLS LAST, extracted_at ASC NULLS LAST,
-               raw_sale_date ASC NULLS LAST) AS rn
-  FROM (
-    SELECT sale_id,
-           CASE WHEN length(sale_date) = 10
-                 AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                 AND substr(sale_date, 1, 4) <> '0000'
-                THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS sale_date,
-           product_id, customer_id, quantity, unit_price, amount, seller_id, region,
-           extracted_at, sale_date AS raw_sale_date
-    FROM legacy_sales
-  ) parsed
-) ranked
-WHERE rn = 1
+PARSED_EXTRACT_SQL = """
+SELECT sale_id,
+       CASE WHEN length(sale_date) = 10
+             AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND substr(sale_date, 1, 4) <> '0000'
+            THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS sale_date,
+       product_id, customer_id, quantity, unit_price, amount, seller_id, region,
+       extracted_at, sale_date AS raw_sale_date
+FROM legacy_sales
 """
 
+_SURVIVOR_KEYS = [
+    "sale_date", "product_id", "customer_id", "quantity", "unit_price", "amount",
+    "seller_id", "region", "extracted_at", "raw_sale_date",
+]
+
+
+def survivors_sql(first_keys: list[str]) -> str:
+    """One row per sale id of the parsed extract: the first by ``first_keys`` and then the
+    silver order, every key ascending with NULLs last."""
+    order = ", ".join(f"{k} ASC NULLS LAST" for k in first_keys + _SURVIVOR_KEYS)
+    return (
+        "SELECT sale_id, sale_date, product_id, customer_id, quantity, unit_price, amount, seller_id, "
+        "region, extracted_at, raw_sale_date FROM (SELECT *, row_number() OVER (PARTITION BY sale_id "
+        f"ORDER BY {order}) AS rn FROM ({PARSED_EXTRACT_SQL}) parsed) ranked WHERE rn = 1"
+    )
+
+
+SILVER_SQL = survivors_sql([])
+
+# Surviving pull of each sale id in the streamed extract: the earliest extraction first.
+PULL_SURVIVORS_SQL = survivors_sql(["extracted_at"])
+
 # Silver and silver rows with a date (plus year and month) as named subqueries.
 WITH_SILVER = (
     "WITH silver AS (" + SILVER_SQL + "),\n"

@@ -16,6 +16,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path of table ``name`` for a streaming file source.
+
+    The streaming source only takes folders or globs; writing the last letter as a
+    one-character class (``legacy_sales.parque[t]``) makes the path a glob that matches
+    exactly the table, whether it is one file or a folder of files.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, ddl: str | None = None) -> DataFrame:
     reader = spark.read
     if ddl is not None:
