@@ -33,8 +33,9 @@ def open_lake(spark: SparkSession, job: str, seed: DataFrame | None = None) -> t
     """Create a namespace and a partitioned lake table for one job run under the shared
     folder; fill it with ``seed`` rows. Returns ``(table, folder)``."""
     folder = job_folder(spark, job)
-    table = f"{NAMESPACE}.{unique_table_name(job)}"
-    lake.create_lake_table(spark, table, f"{folder}/table", namespace_location=f"{folder}/namespace")
+    namespace = unique_table_name(NAMESPACE)
+    table = f"{namespace}.{job}"
+    lake.create_lake_table(spark, table, namespace_location=f"{folder}/namespace")
     if seed is not None:
         lake.table_append(seed.select(*schema.LAKE_COLUMNS), table, enforce=False)
     return table, folder
@@ -303,7 +304,9 @@ def resumable_load(
     Returns the table's rows afterwards.
     """
     on = on if isinstance(on, _dt.date) else _dt.date.fromisoformat(on)
-    table = f"{NAMESPACE}.resumable_{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    # An external table over the job folder, so that a restarted driver with a fresh
+    # catalog finds the rows the earlier attempt committed.
+    table = f"{NAMESPACE}_{hashlib.sha1(folder.encode()).hexdigest()[:16]}.sales"
     lake.create_lake_table(spark, table, f"{folder}/table", namespace_location=f"{folder}/namespace")
     progress_path = f"{folder}/progress"
     done = _finished_units(spark, progress_path)

@@ -28,21 +28,28 @@ class ContractViolation(RuntimeError):
 def create_lake_table(
     spark: SparkSession,
     table: str,
-    location: str,
+    location: str | None = None,
     namespace_location: str | None = None,
 ) -> None:
-    """Create the namespace (at ``namespace_location``) and the partitioned lake table at
-    ``location`` unless they exist. An existing table is left as it is."""
+    """Create the namespace (at ``namespace_location``) and the partitioned lake table unless
+    they exist; an existing table is left as it is.
+
+    Without ``location`` the table is managed: it lives in the namespace's folder and
+    dropping one of its partitions removes the partition's files. With ``location`` it is
+    an external table over that folder, whose files Spark never deletes.
+    """
     if "." in table:
         namespace = table.split(".")[0]
-        if namespace_location:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{namespace_location}'")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        where = f" LOCATION '{namespace_location}'" if namespace_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
+    where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.LAKE_DDL}) USING parquet "
-        f"PARTITIONED BY ({', '.join(schema.PARTITION_COLUMNS)}) LOCATION '{location}'"
+        f"PARTITIONED BY ({', '.join(schema.PARTITION_COLUMNS)}){where}"
     )
+    if location:
+        # A new catalog entry over an existing folder registers the day folders found there.
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def partitioned_write(
@@ -142,12 +149,10 @@ def replace_table(df: DataFrame, table: str) -> int:
     return int(written.get["rows"])
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> int:
+def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the day partitions that ``df`` has rows for; other days keep their rows."""
     spark = df.sparkSession
     rows = _table_order(spark, table, df)
-    written = Observation("overwritten")
-    rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -155,7 +160,6 @@ def overwrite_partitions(df: DataFrame, table: str) -> int:
         _rebalanced(rows).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
-    return int(written.get["rows"])
 
 
 def drop_days(spark: SparkSession, table: str, days: DataFrame) -> int:

@@ -148,8 +148,8 @@ def stream_lake_ingest(
     """
     folder = folder or job_folder(spark, "stream_lake_ingest")
     on = _run_date(spark, on)
-    table = f"sales_lake.{unique_table_name('stream_lake_ingest')}"
-    lake.create_lake_table(spark, table, f"{folder}/table", namespace_location=f"{folder}/namespace")
+    table = f"{unique_table_name('sales_lake')}.stream_lake_ingest"
+    lake.create_lake_table(spark, table, namespace_location=f"{folder}/namespace")
     quarantine_path = f"{folder}/quarantine"
     stream = extract_stream(spark, stream_path(source_dir, "legacy_sales"), max_files_per_trigger)
 
@@ -183,8 +183,8 @@ def stream_change_upsert(
     """
     folder = folder or job_folder(spark, "stream_change_upsert")
     on = _run_date(spark, on)
-    table = f"sales_lake.{unique_table_name('stream_change_upsert')}"
-    lake.create_lake_table(spark, table, f"{folder}/table", namespace_location=f"{folder}/namespace")
+    table = f"{unique_table_name('sales_lake')}.stream_change_upsert"
+    lake.create_lake_table(spark, table, namespace_location=f"{folder}/namespace")
     lake.table_append(read_lake_rows(spark, source_dir), table, enforce=False)
     rejected_path = f"{folder}/rejected"
     events = changes.normalize_ops(
@@ -222,9 +222,12 @@ def stream_windowed_revenue_watermark(
 ) -> DataFrame:
     """Rows and revenue pulled per hour of ``extracted_at`` over the streamed extract.
 
-    Rows whose extraction time is more than ``lateness`` behind the latest time seen in
-    earlier batches are dropped by the watermark, as are exact copies of a row seen within
-    it. Windows are updated as rows arrive; the result is the latest version of each window.
+    The watermark trails the latest extraction time seen by ``lateness``. A row is never
+    dropped while it is within ``lateness``; a row whose window ended before the watermark
+    of the previous micro-batch is dropped (with chained stateful steps Spark judges late
+    rows against the previous batch's watermark). Exact copies of a row seen within the
+    watermark are dropped too. Windows are updated as rows arrive; the result is the latest
+    version of each window.
     """
     folder = folder or job_folder(spark, "stream_windowed_revenue")
     windows_path = f"{folder}/windows"
