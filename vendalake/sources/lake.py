@@ -65,7 +65,7 @@ def partitioned_write(
     then ``sort_by`` (a per-task sort after the rebalance, no global sort).
     """
     parts = list(partition_by)
-    out = df.hint("rebalance", *parts)
+    out = rebalance(df, parts)
     if sort_by:
         out = out.sortWithinPartitions(*parts, *sort_by)
     out.write.mode(mode).partitionBy(*parts).parquet(path)
@@ -105,8 +105,15 @@ def _table_order(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     return df.select(*columns)
 
 
+def rebalance(df: DataFrame, keys: Sequence[str] = tuple(schema.PARTITION_COLUMNS)) -> DataFrame:
+    """Shuffle rows by the partition keys into ``spark.sql.shuffle.partitions`` parts before a
+    write; adaptive execution merges small parts and splits a part holding a hot day."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", parts, *keys)
+
+
 def _rebalanced(df: DataFrame) -> DataFrame:
-    return df.hint("rebalance", *schema.PARTITION_COLUMNS)
+    return rebalance(df)
 
 
 def table_append(df: DataFrame, table: str, enforce: bool = True) -> int:
