@@ -158,3 +158,19 @@ def test_apply_changes_twice_and_empty_days(spark):
     # The days that lost every row are gone from disk, not only from the catalog.
     assert glob.glob(f"{table_folder}/ns/**/sale_year=2023/sale_month=1/*", recursive=True) == []
     assert glob.glob(f"{table_folder}/ns/**/sale_year=2023/sale_month=2/sale_day=1/*.parquet", recursive=True)
+
+
+def test_resume_after_catalog_loss(spark):
+    """A restarted driver has a fresh catalog: the load finds its table's folder again."""
+    previous = [_lake_row(900, dt.date(2023, 5, 15))]
+    src = _source(spark, SEED, previous)
+    whole = _rows(loading.resume_interrupted_load(spark, src, ON))
+    folder = job_folder(spark, "resume-restart")
+    with pytest.raises(loading.LoadInterrupted):
+        loading.resume_interrupted_load(spark, src, ON, folder=folder, stop_after_units=3)
+    for db in spark.catalog.listDatabases():
+        for t in spark.catalog.listTables(db.name):
+            if t.tableType == "EXTERNAL" and db.name.startswith("sales_lake_"):
+                spark.sql(f"DROP TABLE {db.name}.{t.name}")
+    resumed = _rows(loading.resume_interrupted_load(spark, src, ON, folder=folder))
+    assert resumed == whole

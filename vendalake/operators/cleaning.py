@@ -83,12 +83,17 @@ def processing_date(on: _dt.date | str | None = None) -> Column:
     return F.lit(on if isinstance(on, _dt.date) else _dt.date.fromisoformat(on))
 
 
+def stamp_processing_date(df: DataFrame, on: _dt.date | str | None = None) -> DataFrame:
+    """Add ``processed_on``, the load's processing date (one value for the whole run)."""
+    return df.withColumn("processed_on", processing_date(on))
+
+
 def stamp_load_columns(silver: DataFrame, on: _dt.date | str | None = None) -> DataFrame:
     """Add ``processed_on`` and the integer ``sale_year``, ``sale_month``, ``sale_day`` keys.
 
     ``current_date()`` is folded to one value per query, so every row of a run gets the same day.
     """
-    return add_date_parts(silver.withColumn("processed_on", processing_date(on)))
+    return add_date_parts(stamp_processing_date(silver, on))
 
 
 def to_lake_rows(silver: DataFrame, on: _dt.date | str | None = None) -> DataFrame:

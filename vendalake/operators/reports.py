@@ -11,9 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+
 from vendalake.functions.dates import iso_weekday, year_month_label
 from vendalake.functions.money import TOTAL, ratio_money, sum_money
 
+# Column labels of the original reports, in Portuguese: date, count and total of the daily
+# report; period, total value, total quantity and average ticket of the monthly report.
+ORIGINAL_DAILY_LABELS = {"sale_date": "data_venda", "sale_count": "# QTD", "revenue": "R$ TOTAL"}
+ORIGINAL_MONTHLY_LABELS = {
+    "year_month": "ano_mes",
+    "revenue": "total_vl",
+    "units": "total_qtd",
+    "avg_ticket": "tkt_medio",
+}
+
+
+def average_ticket(revenue: Column | str = "revenue", units: Column | str = "units") -> Column:
+    """Revenue per unit (a ratio of sums), half up to cents; NULL when units are zero."""
+    return ratio_money(revenue, units)
+
+
+def report_projection(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Pick, rename and order a report's columns: ``names`` maps column to output label."""
+    return df.select(*[F.col(c).alias(label) for c, label in names.items()])
+
+
+def order_report(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
+    """Total order of a report on ``keys`` (all ascending or all descending)."""
+    return df.orderBy(*[F.col(k).desc() if descending else F.col(k).asc() for k in keys])
+
 
 def daily_sales(silver: DataFrame, null_date_last: bool = True) -> DataFrame:
     """Per sale date, ascending: ``sale_count`` (rows, not units) and ``revenue``.
@@ -55,11 +84,33 @@ def monthly_sales(rows: DataFrame, year: str = "sale_year", month: str = "sale_m
             year_month_label(year, month).alias("year_month"),
             "revenue",
             "units",
-            ratio_money("revenue", "units").alias("avg_ticket"),
+            average_ticket("revenue", "units").alias("avg_ticket"),
         )
     )
 
 
+# The monthly report as Spark SQL over a named table: a CTE narrows the table to the four
+# columns it needs, then groups and orders by the integer year and month.
+MONTHLY_SALES_SPARK_SQL = """
+WITH narrowed AS (
+  SELECT sale_year, sale_month, amount, quantity FROM IDENTIFIER(:table_name)
+)
+SELECT concat(CAST(sale_year AS STRING), '-', CAST(sale_month AS STRING)) AS year_month,
+       try_cast(sum(amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       try_cast(round(try_divide(try_cast(sum(amount) AS DECIMAL(20,2)),
+                                 try_cast(sum(quantity) AS DECIMAL(20,0))), 2) AS DECIMAL(20,2)) AS avg_ticket
+FROM narrowed
+GROUP BY sale_year, sale_month
+ORDER BY sale_year DESC, sale_month DESC
+"""
+
+
+def monthly_sales_sql(spark, table: str) -> DataFrame:
+    """The monthly report as a parameterised Spark SQL query over the named lake table."""
+    return spark.sql(MONTHLY_SALES_SPARK_SQL, args={"table_name": table})
+
+
 def region_sales(silver: DataFrame) -> DataFrame:
     """Revenue per region (exact text; NULL is one group) with its rank, best first.
 
@@ -153,15 +204,20 @@ def category_sales(dated_silver: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units and sales per product category and year.
 
     ``in_master`` is false for products missing from the master (their category is NULL).
-    The product master is a catalogue-sized dimension; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    Sales are first reduced to one row per product and year (partial aggregation absorbs a
+    hot product), so the join to the master sees a catalogue-sized input on both sides.
     """
+    per_product = dated_silver.groupBy("product_id", "sale_year").agg(
+        F.sum("amount").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("sale_count"),
+    )
     master = products.select("product_id", "category", F.lit(True).alias("in_master"))
-    joined = dated_silver.join(master, "product_id", "left")
+    joined = per_product.join(master, "product_id", "left")
     return joined.groupBy(
         "category", F.coalesce("in_master", F.lit(False)).alias("in_master"), "sale_year"
     ).agg(
-        sum_money("amount").alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count(F.lit(1)).alias("sale_count"),
+        sum_money("revenue").alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("sale_count").cast("bigint").alias("sale_count"),
     )

@@ -310,6 +310,8 @@ def resumable_load(
     lake.create_lake_table(spark, table, f"{folder}/table", namespace_location=f"{folder}/namespace")
     progress_path = f"{folder}/progress"
     done = _finished_units(spark, progress_path)
+    if "seed" in done:
+        lake.recover_partitions(spark, table)
 
     staged_path = f"{folder}/staged"
     if "staged" not in done:

@@ -203,3 +203,35 @@ LAKE_SOURCE_RECONCILIATION_SQL = (
     "coalesce(s.n, 0) = coalesce(l.n, 0) AND s.rev IS NOT DISTINCT FROM l.rev AS matches "
     "FROM s FULL OUTER JOIN l ON s.sale_date = l.sale_date ORDER BY 1"
 )
+
+
+def price_list_deviation(spark: SparkSession, source_dir: str, tolerance: float = 0.10) -> DataFrame:
+    """Per product: silver sales priced more than 10% away from the catalogue's list price."""
+    return audits.price_list_deviation(_silver(spark, source_dir), read_products(spark, source_dir), tolerance)
+
+
+PRICE_LIST_DEVIATION_SQL = (
+    WITH_SILVER
+    + "SELECT s.product_id, p.list_price, count(*) AS priced_sales, "
+    "count(*) FILTER (WHERE abs(s.unit_price - p.list_price) > p.list_price * 0.10) AS deviating_sales, "
+    "min(s.unit_price) AS min_unit_price, max(s.unit_price) AS max_unit_price, "
+    "CAST(count(*) FILTER (WHERE abs(s.unit_price - p.list_price) > p.list_price * 0.10) AS DOUBLE) / count(*) AS deviating_share "
+    "FROM silver s JOIN product_master p ON s.product_id = p.product_id "
+    "WHERE s.unit_price IS NOT NULL GROUP BY s.product_id, p.list_price"
+)
+
+
+def seller_region_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: silver sales booked outside the seller's home region."""
+    return audits.seller_region_mismatch(_silver(spark, source_dir), read_sellers(spark, source_dir))
+
+
+SELLER_REGION_MISMATCH_SQL = (
+    WITH_SILVER
+    + "SELECT s.seller_id, m.home_region, count(*) AS sales, "
+    "count(*) FILTER (WHERE lower(trim(s.region)) <> lower(m.home_region)) AS outside_sales, "
+    "CAST(sum(s.amount) FILTER (WHERE lower(trim(s.region)) <> lower(m.home_region)) AS DECIMAL(20,2)) AS outside_revenue, "
+    "CAST(count(*) FILTER (WHERE lower(trim(s.region)) <> lower(m.home_region)) AS DOUBLE) / count(*) AS outside_share "
+    "FROM silver s JOIN seller_master m ON s.seller_id = m.seller_id "
+    "WHERE s.region IS NOT NULL AND m.home_region IS NOT NULL GROUP BY s.seller_id, m.home_region"
+)

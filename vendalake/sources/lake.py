@@ -47,9 +47,12 @@ def create_lake_table(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.LAKE_DDL}) USING parquet "
         f"PARTITIONED BY ({', '.join(schema.PARTITION_COLUMNS)}){where}"
     )
-    if location:
-        # A new catalog entry over an existing folder registers the day folders found there.
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+def recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register the day folders found under an external table's existing folder (after the
+    table was created anew over data an earlier session wrote)."""
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def partitioned_write(
