@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vendalake.functions.dates import year_month_label
 from vendalake.functions.money import sum_money
+from vendalake.operators.ordering import ordered_positions
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -85,8 +86,9 @@ def top_customers(silver: DataFrame, customers: DataFrame, k: int) -> DataFrame:
 def product_abc_classes(silver: DataFrame, a_share: float = 0.80, b_share: float = 0.95) -> DataFrame:
     """Class products A, B or C by their cumulative share of revenue (Pareto view).
 
-    Only products with revenue above zero take part. The running sum is a window over the
-    per-product totals, i.e. over the product catalogue, not over the sales.
+    Only products with revenue above zero take part, ordered by revenue descending and
+    product id. The running sum is computed range by range (see ``ordered_positions``), so
+    no task holds the whole catalogue.
     """
     totals = (
         silver.where(F.col("product_id").isNotNull())
@@ -94,21 +96,19 @@ def product_abc_classes(silver: DataFrame, a_share: float = 0.80, b_share: float
         .agg(sum_money("amount").alias("revenue"))
         .where(F.col("revenue") > 0)
     )
-    order = [F.col("revenue").desc(), F.col("product_id")]
-    running = F.sum("revenue").over(
-        Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    total = F.sum("revenue").over(Window.partitionBy())
-    share = running.cast("double") / total.cast("double")
-    return (
-        totals.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
-        .withColumn("cumulative_share", share)
-        .withColumn(
-            "abc_class",
-            F.when(F.col("cumulative_share") <= a_share, "A")
-            .when(F.col("cumulative_share") <= b_share, "B")
-            .otherwise("C"),
-        )
+    numbered = ordered_positions(totals, [F.col("revenue").desc(), F.col("product_id")], running="revenue")
+    total = totals.agg(F.sum("revenue")).scalar()
+    share = F.col("running_sum").cast("double") / total.cast("double")
+    return numbered.select(
+        "product_id",
+        "revenue",
+        "position",
+        share.alias("cumulative_share"),
+    ).withColumn(
+        "abc_class",
+        F.when(F.col("cumulative_share") <= a_share, "A")
+        .when(F.col("cumulative_share") <= b_share, "B")
+        .otherwise("C"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 
 from vendalake.functions.dates import iso_weekday, year_month_label
 from vendalake.functions.money import TOTAL, ratio_money, sum_money
+from vendalake.operators.ordering import ranked
 
 # Column labels of the original reports, in Portuguese: date, count and total of the daily
 # report; period, total value, total quantity and average ticket of the monthly report.
@@ -114,14 +115,13 @@ def monthly_sales_sql(spark, table: str) -> DataFrame:
 def region_sales(silver: DataFrame) -> DataFrame:
     """Revenue per region (exact text; NULL is one group) with its rank, best first.
 
-    Equal revenues share a rank and the next rank skips; a NULL revenue ranks last. The
-    ranking window sees one row per distinct region value.
+    Equal revenues share a rank and the next rank skips; a NULL revenue ranks last. Ranks
+    are computed range by range over the per-region totals (see ``ordering.ranked``).
     """
     totals = silver.groupBy("region").agg(sum_money("amount").alias("revenue"))
-    rank = F.rank().over(Window.orderBy(F.col("revenue").desc_nulls_last()))
-    return (
-        totals.withColumn("rank", rank.cast("int"))
-        .orderBy("rank", F.col("region").asc_nulls_last())
+    ranks = ranked(totals, "revenue", [F.col("region").asc_nulls_last()])
+    return ranks.select("region", "revenue", F.col("rank").cast("int").alias("rank")).orderBy(
+        "rank", F.col("region").asc_nulls_last()
     )
 
 
