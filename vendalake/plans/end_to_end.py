@@ -14,7 +14,7 @@ from vendalake.sources import lake
 log = logging.getLogger(__name__)
 
 
-def sales_pipeline(
+def extract_load_report(
     bronze: DataFrame,
     table: str,
     location: str | None = None,

@@ -1,4 +1,4 @@
-"""Synthetic sales in the shape of the legacy table, for trying the pipeline without a source.
+"""Synthetic sales in the shape of the legacy table, for trying the jobs without a source.
 
 Rows are drawn on the executors from ``spark.range``: each value is a uniform draw taken
 from the MD5 of (seed, row id, column name), so the same seed always gives the same table,

@@ -224,7 +224,7 @@ def stream_windowed_revenue_watermark(
 
     The watermark trails the latest extraction time seen by ``lateness``. A row is never
     dropped while it is within ``lateness``; a row whose window ended before the watermark
-    of the previous micro-batch is dropped (with chained stateful steps Spark judges late
+    of the previous micro-batch is dropped (with chained stateful steps Spark compares late
     rows against the previous batch's watermark). Exact copies of a row seen within the
     watermark are dropped too. Windows are updated as rows arrive; the result is the latest
     version of each window.
