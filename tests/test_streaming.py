@@ -110,3 +110,37 @@ def test_windowed_revenue_drops_rows_behind_the_watermark(spark):
     got = {(str(r.window_start), r.rows, r.revenue) for r in jobs.stream_windowed_revenue_watermark(
         spark, src, max_files_per_trigger=1).collect()}
     assert got == {(str(_hours(0)), 1, D("1.00")), (str(_hours(10)), 2, D("18.00")), (str(_hours(9)), 1, D("8.00"))}
+
+
+def test_change_upsert_survives_restart_with_fresh_catalog(spark):
+    t = dt.datetime
+    lake_rows = [
+        (1, dt.date(2023, 1, 1), 101, 1, 1, D("1.00"), D("1.00"), 1, "Sul", dt.date(2024, 1, 1), 2023, 1, 1),
+        (2, dt.date(2023, 1, 2), 101, 1, 1, D("1.00"), D("2.00"), 1, "Sul", dt.date(2024, 1, 1), 2023, 1, 2),
+    ]
+    first = [(1, 2, "D", t(2024, 1, 1), None, None, None, None, None, None, None, None)]
+    later = [
+        (2, 1, "U", t(2024, 1, 2), "2023-01-09", 101, 1, 1, D("1.00"), D("9.00"), 1, "Norte"),
+        (3, 7, "I", t(2024, 1, 2), "2023-01-07", 101, 1, 1, D("1.00"), D("7.00"), 1, "Leste"),
+    ]
+    src = tempfile.mkdtemp(prefix="vendalake-restart-")
+    spark.createDataFrame(lake_rows, schema.LAKE_DDL).write.parquet(f"{src}/lake_sales.parquet")
+    spark.createDataFrame(first, schema.CHANGES_DDL).coalesce(1).write.parquet(f"{src}/legacy_sale_changes.parquet")
+    on = dt.date(2024, 6, 30)
+    folder = job_folder(spark, "upsert-restart")
+    after_first = jobs.stream_change_upsert(spark, src, on=on, folder=folder)
+    assert [r.sale_id for r in after_first.collect()] == [1]
+    # A new driver: the catalog no longer knows the table.
+    for db in spark.catalog.listDatabases():
+        if db.name.startswith("sales_lake_"):
+            for tbl in spark.catalog.listTables(db.name):
+                if tbl.name == "stream_change_upsert":
+                    spark.sql(f"DROP TABLE {db.name}.{tbl.name}")
+    spark.createDataFrame(later, schema.CHANGES_DDL).coalesce(1).write.mode("append").parquet(
+        f"{src}/legacy_sale_changes.parquet"
+    )
+    final = sorted((r.sale_id, str(r.sale_date), r.amount) for r in jobs.stream_change_upsert(
+        spark, src, on=on, folder=folder).collect())
+    assert final == [(1, "2023-01-09", D("9.00")), (7, "2023-01-07", D("7.00"))]
+    batch = sorted((r.sale_id, str(r.sale_date), r.amount) for r in loading.apply_sale_changes(spark, src, on).collect())
+    assert final == batch

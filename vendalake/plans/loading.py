@@ -21,7 +21,7 @@ from vendalake import schema
 from vendalake.operators import changes, cleaning, reports
 from vendalake.plans.sqlparts import LOADABLE_SQL, SILVER_SQL, label_sql, ratio_sql
 from vendalake.session import job_folder, unique_table_name
-from vendalake.sources import lake
+from vendalake.sources import lake, sale_index
 from vendalake.sources.tables import read_changes, read_extract, read_lake_rows
 
 log = logging.getLogger(__name__)
@@ -216,30 +216,40 @@ def merge_into_lake(
     return n_rejected
 
 
-def rewrite_sales(spark: SparkSession, table: str, touched: DataFrame, replacements: DataFrame) -> None:
+def rewrite_sales(
+    spark: SparkSession,
+    table: str,
+    touched: DataFrame,
+    replacements: DataFrame,
+    index_path: str | None = None,
+) -> None:
     """Replace every lake row of the ``touched`` sale ids by ``replacements`` (lake rows; a
     touched sale without a replacement is removed), rewriting only the day partitions that
     held or will hold those sales. Days left without rows are dropped.
 
-    The new contents of the touched days are checkpointed before the table is rewritten,
-    since they are computed from the table itself. Running it again with the same inputs
-    leaves the same table, so a retried step is harmless.
+    With ``index_path`` (see ``vendalake.sources.sale_index``) the days holding the touched
+    sales come from the index and only those days are read from the lake; without it the
+    lake is scanned for them. The new contents of the touched days are checkpointed before
+    the table is rewritten, since they are computed from the table itself. Running it again
+    with the same inputs leaves the same table and index, so a retried step is harmless.
     """
     current = lake.lake_scan(spark, table)
-    touched = touched.select("sale_id").distinct()
+    touched = touched.select("sale_id").distinct().checkpoint(eager=True)
     parts = schema.PARTITION_COLUMNS
-    days = (
-        current.join(touched, "sale_id", "left_semi").select(*parts)
-        .unionByName(replacements.select(*parts))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    # Touched days are calendar days, so their list is bounded by the calendar.
+    if index_path:
+        held = sale_index.lookup_days(spark, index_path, touched)
+    else:
+        held = current.join(touched, "sale_id", "left_semi").select(*parts)
+    days = held.unionByName(replacements.select(*parts)).distinct().checkpoint(eager=True)
+    # Touched days are calendar days, so their list is bounded by the calendar; the
+    # broadcast join on the partition keys lets Spark read only those day folders.
     kept = current.join(F.broadcast(days), parts, "left_semi").join(touched, "sale_id", "left_anti")
     rewritten = kept.unionByName(replacements.select(*schema.LAKE_COLUMNS)).checkpoint(eager=True)
     lake.overwrite_partitions(rewritten, table)
     emptied = days.join(rewritten.select(*parts), parts, "left_anti")
     lake.drop_days(spark, table, emptied)
+    if index_path:
+        sale_index.update_index(spark, index_path, touched, rewritten.join(touched, "sale_id", "left_semi"))
 
 
 _LAST_EVENT_SQL = (

@@ -173,17 +173,26 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
 
 def drop_days(spark: SparkSession, table: str, days: DataFrame) -> int:
-    """Drop the day partitions listed in ``days`` (columns sale_year, sale_month, sale_day).
+    """Remove the day partitions listed in ``days`` (columns sale_year, sale_month, sale_day).
 
-    The list holds at most one row per calendar day, so it is collected to build one DDL
-    statement; Spark removes the partitions' files.
+    Each day is first overwritten with no rows (Spark deletes the day's files, also for an
+    external table, whose files a plain partition drop would keep), then the partitions are
+    dropped from the catalog. The list holds at most one row per calendar day, so it is
+    collected to build the statements.
     """
-    specs = [
-        f"PARTITION (sale_year={r.sale_year}, sale_month={r.sale_month}, sale_day={r.sale_day})"
-        for r in days.select(*schema.PARTITION_COLUMNS).distinct().collect()
-    ]
-    if specs:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
+    listed = [tuple(r) for r in days.select(*schema.PARTITION_COLUMNS).distinct().collect()]
+    if not listed:
+        return 0
+    data_columns = [c for c in spark.table(table).columns if c not in schema.PARTITION_COLUMNS]
+    view = "vendalake_empty_" + table.replace(".", "_")
+    spark.createDataFrame([], spark.table(table).select(*data_columns).schema).createOrReplaceTempView(view)
+    specs = []
+    for year, month, day in listed:
+        spec = f"PARTITION (sale_year={year}, sale_month={month}, sale_day={day})"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {', '.join(data_columns)} FROM {view}")
+        specs.append(spec)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
+    spark.catalog.dropTempView(view)
     return len(specs)
 
 

@@ -14,6 +14,7 @@ scheduled incremental run works; a continuously running job uses a processing-ti
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import logging
 from collections.abc import Callable
 
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from vendalake import schema
 from vendalake.operators import changes, cleaning, reports
 from vendalake.plans.loading import rewrite_sales
-from vendalake.session import job_folder, unique_table_name
-from vendalake.sources import lake
+from vendalake.session import job_folder
+from vendalake.sources import lake, sale_index
 from vendalake.sources.tables import read_lake_rows, stream_path
 from vendalake.streaming.state import best_per_key
 
@@ -127,6 +128,29 @@ def daily_from_survivors(spark: SparkSession, survivors_path: str) -> DataFrame:
     return reports.daily_sales(survivors)
 
 
+def open_stream_lake(
+    spark: SparkSession, folder: str, job: str, seed: DataFrame | None = None
+) -> tuple[str, str]:
+    """The lake table and sale index a streaming job keeps under ``folder``.
+
+    The table is external over ``<folder>/table`` with a name derived from the folder, so a
+    restarted driver (with a fresh catalog) finds the rows committed before the stop. On
+    the first start the table is filled with ``seed`` (a replace, so a start that stopped
+    half way can simply run again) and the index is built; the index's presence marks a
+    finished start. Returns ``(table, index_path)``.
+    """
+    table = f"sales_lake_{hashlib.sha1(folder.encode()).hexdigest()[:16]}.{job}"
+    index_path = f"{folder}/sale_index"
+    lake.create_lake_table(spark, table, f"{folder}/table", namespace_location=f"{folder}/namespace")
+    if sale_index.index_exists(spark, index_path):
+        lake.recover_partitions(spark, table)
+    else:
+        if seed is not None:
+            lake.replace_table(seed.select(*schema.LAKE_COLUMNS), table)
+        sale_index.build_index(lake.lake_scan(spark, table), index_path)
+    return table, index_path
+
+
 def _run_date(spark: SparkSession, on: _dt.date | str | None) -> _dt.date:
     if on is None:
         return spark.range(1).select(F.current_date()).first()[0]
@@ -148,8 +172,7 @@ def stream_lake_ingest(
     """
     folder = folder or job_folder(spark, "stream_lake_ingest")
     on = _run_date(spark, on)
-    table = f"{unique_table_name('sales_lake')}.stream_lake_ingest"
-    lake.create_lake_table(spark, table, namespace_location=f"{folder}/namespace")
+    table, index_path = open_stream_lake(spark, folder, "stream_lake_ingest")
     quarantine_path = f"{folder}/quarantine"
     stream = extract_stream(spark, stream_path(source_dir, "legacy_sales"), max_files_per_trigger)
 
@@ -158,7 +181,7 @@ def stream_lake_ingest(
         try:
             write_version(rows.where(F.size("reasons") > 0), quarantine_path, batch_id)
             accepted = rows.where(F.size("reasons") == 0).drop("reasons")
-            rewrite_sales(spark, table, rows.select("sale_id"), accepted)
+            rewrite_sales(spark, table, rows.select("sale_id"), accepted, index_path)
         finally:
             rows.unpersist()
 
@@ -183,9 +206,9 @@ def stream_change_upsert(
     """
     folder = folder or job_folder(spark, "stream_change_upsert")
     on = _run_date(spark, on)
-    table = f"{unique_table_name('sales_lake')}.stream_change_upsert"
-    lake.create_lake_table(spark, table, namespace_location=f"{folder}/namespace")
-    lake.table_append(read_lake_rows(spark, source_dir), table, enforce=False)
+    table, index_path = open_stream_lake(
+        spark, folder, "stream_change_upsert", read_lake_rows(spark, source_dir)
+    )
     rejected_path = f"{folder}/rejected"
     events = changes.normalize_ops(
         changes_stream(spark, stream_path(source_dir, "legacy_sale_changes"), max_files_per_trigger)
@@ -201,7 +224,7 @@ def stream_change_upsert(
             )
             write_version(rejected, rejected_path, batch_id)
             accepted = upserts.where(F.size("reasons") == 0).select(*schema.LAKE_COLUMNS)
-            rewrite_sales(spark, table, batch.select("sale_id"), accepted)
+            rewrite_sales(spark, table, batch.select("sale_id"), accepted, index_path)
         finally:
             upserts.unpersist()
 
