@@ -175,24 +175,23 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 def drop_days(spark: SparkSession, table: str, days: DataFrame) -> int:
     """Remove the day partitions listed in ``days`` (columns sale_year, sale_month, sale_day).
 
-    Each day is first overwritten with no rows (Spark deletes the day's files, also for an
-    external table, whose files a plain partition drop would keep), then the partitions are
-    dropped from the catalog. The list holds at most one row per calendar day, so it is
-    collected to build the statements.
+    For a managed table one DDL statement drops them and Spark deletes their files. An
+    external table keeps a dropped partition's files, which a later partition recovery
+    would bring back, so each of its days is first overwritten with no rows. The list
+    holds at most one row per calendar day, so it is collected to build the statements.
     """
     listed = [tuple(r) for r in days.select(*schema.PARTITION_COLUMNS).distinct().collect()]
     if not listed:
         return 0
-    data_columns = [c for c in spark.table(table).columns if c not in schema.PARTITION_COLUMNS]
-    view = "vendalake_empty_" + table.replace(".", "_")
-    spark.createDataFrame([], spark.table(table).select(*data_columns).schema).createOrReplaceTempView(view)
-    specs = []
-    for year, month, day in listed:
-        spec = f"PARTITION (sale_year={year}, sale_month={month}, sale_day={day})"
-        spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {', '.join(data_columns)} FROM {view}")
-        specs.append(spec)
+    specs = [f"PARTITION (sale_year={y}, sale_month={m}, sale_day={d})" for y, m, d in listed]
+    if spark.catalog.getTable(table).tableType == "EXTERNAL":
+        data_columns = [c for c in spark.table(table).columns if c not in schema.PARTITION_COLUMNS]
+        view = "vendalake_empty_" + table.replace(".", "_")
+        spark.createDataFrame([], spark.table(table).select(*data_columns).schema).createOrReplaceTempView(view)
+        for spec in specs:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {', '.join(data_columns)} FROM {view}")
+        spark.catalog.dropTempView(view)
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
-    spark.catalog.dropTempView(view)
     return len(specs)
 
 
