@@ -3,7 +3,6 @@ change merge, partition layout and order inside files."""
 
 import datetime as dt
 import glob
-import os
 import tempfile
 from decimal import Decimal as D
 
@@ -11,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import PULLED, SEED, bronze, extract_rows
+from tests.rows import SEED, bronze, extract_rows
 from vendalake import schema
 from vendalake.operators import cleaning
 from vendalake.plans import loading

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendalake.functions.money import TOTAL, ratio_money, sum_money, zero_money
+from vendalake.functions.money import ratio_money, sum_money, zero_money
 
 
 

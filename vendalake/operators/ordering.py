@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendalake.session import shared_folder
+
 
 def ordered_positions(
     df: DataFrame,
@@ -25,6 +27,7 @@ def ordered_positions(
     """Add ``position`` (1..N in ``order``) and, with ``running``, ``running_sum`` (the sum of
     that column over this row and all rows before it). ``order`` must be a total order."""
     spark = df.sparkSession
+    shared_folder(spark)
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(parts, *order)

@@ -9,7 +9,6 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vendalake import schema
 from vendalake.operators import cleaning, reports
 from vendalake.plans.sqlparts import LOADABLE_SQL, WITH_SILVER, label_sql, ratio_sql
 from vendalake.session import job_folder
@@ -33,20 +32,19 @@ SILVER_SALES_SQL = (
 def extract_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale count and revenue per sale date of silver, dates ascending, undated rows last.
 
-    Bronze and silver row counts are observed while the report is computed (one pass)
-    and logged; the report is written under the job's folder and read back.
+    Bronze and silver row counts are observed while the report is computed (one pass),
+    logged and written next to the report (``<job folder>/layer_counts``); the report is
+    written under the job's folder (``<job folder>/report``) and read back.
     """
     bronze_seen, silver_seen = Observation("bronze"), Observation("silver")
     bronze = read_extract(spark, source_dir).observe(bronze_seen, F.count(F.lit(1)).alias("rows"))
     silver = cleaning.silver_sales(bronze).observe(silver_seen, F.count(F.lit(1)).alias("rows"))
-    path = job_folder(spark, "extract_daily_report")
-    reports.daily_sales(silver).write.parquet(path)
-    log.info(
-        "extract daily report: bronze rows %s, silver rows %s",
-        bronze_seen.get["rows"],
-        silver_seen.get["rows"],
-    )
-    return spark.read.parquet(path).orderBy(F.col("sale_date").asc_nulls_last())
+    folder = job_folder(spark, "extract_daily_report")
+    reports.daily_sales(silver).write.parquet(f"{folder}/report")
+    counts = (int(bronze_seen.get["rows"]), int(silver_seen.get["rows"]))
+    log.info("extract daily report: bronze rows %s, silver rows %s", *counts)
+    spark.createDataFrame([counts], "bronze_rows BIGINT, silver_rows BIGINT").write.parquet(f"{folder}/layer_counts")
+    return spark.read.parquet(f"{folder}/report").orderBy(F.col("sale_date").asc_nulls_last())
 
 
 EXTRACT_DAILY_REPORT_SQL = (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vendalake import schema
 from vendalake.operators import changes, cleaning, reports
 from vendalake.plans.sqlparts import LOADABLE_SQL, SILVER_SQL, label_sql, ratio_sql
-from vendalake.session import job_folder, unique_table_name
+from vendalake.session import job_folder, shared_folder, unique_table_name
 from vendalake.sources import lake, sale_index
 from vendalake.sources.tables import read_changes, read_extract, read_lake_rows
 
@@ -80,6 +80,7 @@ def quarantine_load(
     silver = cleaning.to_lake_rows(cleaning.silver_sales(bronze), on).withColumn(
         "reasons", schema.broken_rules()
     )
+    shared_folder(spark)
     silver = silver.checkpoint(eager=True)
     rejected = silver.where(F.size("reasons") > 0)
     rejected.write.mode("overwrite").parquet(quarantine_path)
@@ -233,6 +234,7 @@ def rewrite_sales(
     the table is rewritten, since they are computed from the table itself. Running it again
     with the same inputs leaves the same table and index, so a retried step is harmless.
     """
+    shared_folder(spark)
     current = lake.lake_scan(spark, table)
     touched = touched.select("sale_id").distinct().checkpoint(eager=True)
     parts = schema.PARTITION_COLUMNS

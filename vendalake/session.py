@@ -25,14 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder would not be visible to other executors.
     """
     folder = spark.conf.get(CHECKPOINT_KEY, None)
-    if folder:
-        return folder.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="vendalake-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if not folder:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="vendalake-")
+        spark.conf.set(CHECKPOINT_KEY, folder)
+    folder = folder.rstrip("/")
+    # DataFrame.checkpoint writes under the context's folder; make sure it is the shared one.
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake import schema
+from vendalake.session import shared_folder
 
 INDEX_DDL = "sale_id BIGINT, sale_year INT, sale_month INT, sale_day INT, bucket INT"
 DEFAULT_BUCKETS = 64
@@ -84,6 +85,7 @@ def update_index(
         *[F.lit(None).cast("int").alias(c) for c in schema.PARTITION_COLUMNS],
         "bucket",
     )
+    shared_folder(spark)
     new = kept.unionByName(placed).unionByName(removed).checkpoint(eager=True)
     (
         new.repartition("bucket")
