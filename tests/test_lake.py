@@ -173,3 +173,13 @@ def test_resume_after_catalog_loss(spark):
                 spark.sql(f"DROP TABLE {db.name}.{t.name}")
     resumed = _rows(loading.resume_interrupted_load(spark, src, ON, folder=folder))
     assert resumed == whole
+
+
+def test_odd_regions_round_trip(spark):
+    # Region texts that a SQL-literal renderer would mangle; made up for the test.
+    regions = [None, "d'Oeste", "São Paulo", "a(,b", "2021-03-05", "", "x" * 50]
+    rows = [(i + 1, "2023-03-05", 101, 1, 1, "1.00", "1.00", 1, r) for i, r in enumerate(regions)]
+    table, _ = _table(spark, "regions")
+    lake.table_append(cleaning.to_lake_rows(cleaning.silver_sales(bronze(spark, rows)), ON), table)
+    back = {r.sale_id: r.region for r in lake.lake_scan(spark, table).collect()}
+    assert back == {i + 1: r for i, r in enumerate(regions)}
