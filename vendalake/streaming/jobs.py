@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake import schema
-from vendalake.operators import changes, cleaning, reports
+from vendalake.operators import changes, cleaning
 from vendalake.plans.loading import rewrite_sales
 from vendalake.session import job_folder
 from vendalake.sources import lake, sale_index
 from vendalake.sources.tables import read_lake_rows, stream_path
+from vendalake.streaming import daily
 from vendalake.streaming.state import best_per_key
 
 log = logging.getLogger(__name__)
@@ -96,9 +97,6 @@ def _run(
     query.awaitTermination()
 
 
-PULL_DDL = schema.EXTRACT_DDL.replace("sale_date STRING", "sale_date DATE") + ", raw_sale_date STRING"
-
-
 def stream_daily_sales(
     spark: SparkSession,
     source_dir: str,
@@ -107,25 +105,19 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Daily sale count and revenue, kept up to date while the extract streams in.
 
-    Each sale id counts once, by its surviving pull. The stream records every improved
-    survivor; the report is computed from the latest survivor of each sale.
+    Each sale id counts once, by its surviving pull. Every micro-batch folds the changed
+    survivors into the daily table incrementally (see ``vendalake.streaming.daily``);
+    the result is the daily table after the last batch.
     """
     folder = folder or job_folder(spark, "stream_daily_sales")
-    survivors_path = f"{folder}/survivors"
-    _empty_versions(spark, survivors_path, PULL_DDL)
+    daily.initialise(spark, folder)
     stream = extract_stream(spark, stream_path(source_dir, "legacy_sales"), max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.select(*PULL_COLUMNS), survivors_path, batch_id)
+        daily.apply_batch(spark, folder, batch, batch_id)
 
     _run(surviving_pulls(stream), folder, handle)
-    return daily_from_survivors(spark, survivors_path)
-
-
-def daily_from_survivors(spark: SparkSession, survivors_path: str) -> DataFrame:
-    """The daily report over the latest survivor of every sale id."""
-    survivors = latest_versions(spark, survivors_path, PULL_DDL, "sale_id")
-    return reports.daily_sales(survivors)
+    return daily.current_daily(spark, folder)
 
 
 def open_stream_lake(
