@@ -301,19 +301,20 @@ class LoadInterrupted(RuntimeError):
 def resumable_load(
     spark: SparkSession,
     bronze: DataFrame,
-    previous: DataFrame,
+    previous: DataFrame | None,
     folder: str,
     on: _dt.date | str,
     stop_after_units: int | None = None,
 ) -> DataFrame:
     """Load loadable silver rows into the lake in units of one sale month, recording each
-    finished unit in a progress log, so that a rerun after a stop skips finished units.
-
-    Every unit rewrites its month's day partitions from the rows the table held before the
-    first attempt (``previous``) plus the unit's new rows, so redoing a unit that was written
-    but not yet recorded gives the same table. Silver rows are staged once under the job
-    folder (rewritten whole if the staging did not finish), the quarantine as well.
-    Returns the table's rows afterwards.
+    step in a progress log, so that a rerun after a stop skips what is done.
+
+    ``previous`` fills the table when the job first starts (None leaves it as it is). Silver
+    rows are staged once under the job folder, the quarantine as well. Before a month's
+    days are touched, their current rows are copied to ``<folder>/before`` and the copy is
+    recorded; the month is then rewritten from that copy plus its new rows. Redoing a month
+    that was written but not recorded therefore gives the same table, and the job never
+    reads back rows it wrote itself. Returns the table's rows afterwards.
     """
     on = on if isinstance(on, _dt.date) else _dt.date.fromisoformat(on)
     # An external table over the job folder, so that a restarted driver with a fresh
@@ -332,38 +333,42 @@ def resumable_load(
         )
         silver.write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(staged_path)
         _record(spark, progress_path, "staged")
-        done.add("staged")
     staged = spark.read.parquet(staged_path)
     if "quarantine" not in done:
         staged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{folder}/quarantine")
         _record(spark, progress_path, "quarantine")
-        done.add("quarantine")
     if "seed" not in done:
-        lake.replace_table(previous.select(*schema.LAKE_COLUMNS), table)
+        if previous is not None:
+            lake.replace_table(previous.select(*schema.LAKE_COLUMNS), table)
         _record(spark, progress_path, "seed")
-        done.add("seed")
 
     loadable = staged.where(F.size("reasons") == 0).drop("reasons").select(*schema.LAKE_COLUMNS)
     months = [
         (r.sale_year, r.sale_month)
         for r in loadable.select("sale_year", "sale_month").distinct().orderBy("sale_year", "sale_month").collect()
     ]
-    units_run = 0
+    parts = schema.PARTITION_COLUMNS
+    steps = 0
     for year, month in months:
         unit = f"month={year}-{month}"
         if unit in done:
             continue
-        if stop_after_units is not None and units_run >= stop_after_units:
-            raise LoadInterrupted(f"stopped before {unit}")
         new_rows = loadable.where((F.col("sale_year") == year) & (F.col("sale_month") == month))
-        old_rows = previous.select(*schema.LAKE_COLUMNS).where(
-            (F.col("sale_year") == year) & (F.col("sale_month") == month)
-        )
-        new_days = new_rows.select(*schema.PARTITION_COLUMNS).distinct()
-        old_rows = old_rows.join(F.broadcast(new_days), schema.PARTITION_COLUMNS, "left_semi")
-        lake.overwrite_partitions(old_rows.unionByName(new_rows), table)
+        before_path = f"{folder}/before/{year}-{month}"
+        if f"before:{unit}" not in done:
+            if stop_after_units is not None and steps >= stop_after_units:
+                raise LoadInterrupted(f"stopped before {unit}")
+            days = new_rows.select(*parts).distinct()
+            held = lake.lake_scan(spark, table).join(F.broadcast(days), parts, "left_semi")
+            held.write.mode("overwrite").parquet(before_path)
+            _record(spark, progress_path, f"before:{unit}")
+            steps += 1
+        if stop_after_units is not None and steps >= stop_after_units:
+            raise LoadInterrupted(f"stopped inside {unit}")
+        held = spark.read.schema(schema.LAKE_DDL).parquet(before_path)
+        lake.overwrite_partitions(held.unionByName(new_rows), table)
         _record(spark, progress_path, unit)
-        units_run += 1
+        steps += 1
     return lake.lake_scan(spark, table)
 
 
