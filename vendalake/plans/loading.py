@@ -310,11 +310,12 @@ def resumable_load(
     step in a progress log, so that a rerun after a stop skips what is done.
 
     ``previous`` fills the table when the job first starts (None leaves it as it is). Silver
-    rows are staged once under the job folder, the quarantine as well. Before a month's
-    days are touched, their current rows are copied to ``<folder>/before`` and the copy is
-    recorded; the month is then rewritten from that copy plus its new rows. Redoing a month
-    that was written but not recorded therefore gives the same table, and the job never
-    reads back rows it wrote itself. Returns the table's rows afterwards.
+    rows are staged once under the job folder, the quarantine as well. Before any month is
+    written, the current rows of every day the load touches are copied to
+    ``<folder>/before`` (partitioned by year and month) and the copy is recorded; each month
+    is then rewritten from its part of that copy plus its new rows. Redoing a month that
+    was written but not recorded therefore gives the same table, and the job never reads
+    back rows it wrote itself. Returns the table's rows afterwards.
     """
     on = on if isinstance(on, _dt.date) else _dt.date.fromisoformat(on)
     # An external table over the job folder, so that a restarted driver with a fresh
@@ -343,32 +344,30 @@ def resumable_load(
         _record(spark, progress_path, "seed")
 
     loadable = staged.where(F.size("reasons") == 0).drop("reasons").select(*schema.LAKE_COLUMNS)
+    parts = schema.PARTITION_COLUMNS
+    before_path = f"{folder}/before"
+    if "before" not in done:
+        # Taken before any month is written: the current rows of every day the load touches.
+        days = loadable.select(*parts).distinct()
+        held = lake.lake_scan(spark, table).join(F.broadcast(days), parts, "left_semi")
+        held.write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(before_path)
+        _record(spark, progress_path, "before")
+    before = spark.read.schema(schema.LAKE_DDL).parquet(before_path).select(*schema.LAKE_COLUMNS)
     months = [
         (r.sale_year, r.sale_month)
         for r in loadable.select("sale_year", "sale_month").distinct().orderBy("sale_year", "sale_month").collect()
     ]
-    parts = schema.PARTITION_COLUMNS
-    steps = 0
+    units_run = 0
     for year, month in months:
         unit = f"month={year}-{month}"
         if unit in done:
             continue
-        new_rows = loadable.where((F.col("sale_year") == year) & (F.col("sale_month") == month))
-        before_path = f"{folder}/before/{year}-{month}"
-        if f"before:{unit}" not in done:
-            if stop_after_units is not None and steps >= stop_after_units:
-                raise LoadInterrupted(f"stopped before {unit}")
-            days = new_rows.select(*parts).distinct()
-            held = lake.lake_scan(spark, table).join(F.broadcast(days), parts, "left_semi")
-            held.write.mode("overwrite").parquet(before_path)
-            _record(spark, progress_path, f"before:{unit}")
-            steps += 1
-        if stop_after_units is not None and steps >= stop_after_units:
-            raise LoadInterrupted(f"stopped inside {unit}")
-        held = spark.read.schema(schema.LAKE_DDL).parquet(before_path)
-        lake.overwrite_partitions(held.unionByName(new_rows), table)
+        if stop_after_units is not None and units_run >= stop_after_units:
+            raise LoadInterrupted(f"stopped before {unit}")
+        in_month = (F.col("sale_year") == year) & (F.col("sale_month") == month)
+        lake.overwrite_partitions(before.where(in_month).unionByName(loadable.where(in_month)), table)
         _record(spark, progress_path, unit)
-        steps += 1
+        units_run += 1
     return lake.lake_scan(spark, table)
 
 

@@ -12,7 +12,8 @@ the others instead of sending it to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -108,6 +109,26 @@ def _table_order(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     return df.select(*columns)
 
 
+@contextmanager
+def write_settings(spark: SparkSession, overwrite_mode: str | None = None) -> Iterator[None]:
+    """The partition overwrite mode for the duration of one lake write, restored afterwards
+    (``insertInto`` takes it from the session)."""
+    settings = {}
+    if overwrite_mode:
+        settings["spark.sql.sources.partitionOverwriteMode"] = overwrite_mode
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def rebalance(df: DataFrame, keys: Sequence[str] = tuple(schema.PARTITION_COLUMNS)) -> DataFrame:
     """Shuffle rows by the partition keys into ``spark.sql.shuffle.partitions`` parts before a
     write; adaptive execution merges small parts and splits a part holding a hot day."""
@@ -149,13 +170,8 @@ def replace_table(df: DataFrame, table: str) -> int:
     rows = _table_order(spark, table, df)
     written = Observation("replaced")
     rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "static")
-    try:
+    with write_settings(spark, "static"):
         _rebalanced(rows).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
     return int(written.get["rows"])
 
 
@@ -163,13 +179,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the day partitions that ``df`` has rows for; other days keep their rows."""
     spark = df.sparkSession
     rows = _table_order(spark, table, df)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with write_settings(spark, "dynamic"):
         _rebalanced(rows).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
 
 
 def drop_days(spark: SparkSession, table: str, days: DataFrame) -> int:
