@@ -156,3 +156,19 @@ def test_duplicate_conflicts_and_nulls(spark):
     got = {r.sale_id: (r.copies, r.versions, r.differing_columns)
            for r in audits.duplicate_id_conflicts(bronze(spark, rows)).collect()}
     assert got == {1: (2, 1, []), 2: (2, 2, ["sale_date", "extracted_at"]), 3: (2, 2, ["amount"])}
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, data_root):
+    from vendalake.plans import extract, quality
+
+    folder = f"{data_root}/odd"
+    jobs = [extract.silver_sales, extract.monthly_sales, quality.recompute_line_totals, quality.unparsable_sale_dates]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results[ansi] = [sorted(map(tuple, job(spark, folder).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results["true"] == results["false"]
