@@ -144,3 +144,21 @@ def test_change_upsert_survives_restart_with_fresh_catalog(spark):
     assert final == [(1, "2023-01-09", D("9.00")), (7, "2023-01-07", D("7.00"))]
     batch = sorted((r.sale_id, str(r.sale_date), r.amount) for r in loading.apply_sale_changes(spark, src, on).collect())
     assert final == batch
+
+
+def test_daily_sales_runs_continuously(spark):
+    src = _stream_source(spark, [PULLS[:3]])
+    job = jobs.daily_sales_job(spark, src, folder=job_folder(spark, "daily-continuous"))
+    query = job.start({"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert _daily(job.result()) == [("2023-01-01", 1, D("20.00")), ("2023-01-02", 1, D("99.00"))]
+        spark.createDataFrame(extract_rows(PULLS[3:]), schema.EXTRACT_DDL).coalesce(1).write.mode("append").parquet(
+            f"{src}/legacy_sales.parquet"
+        )
+        query.processAllAvailable()
+        assert _daily(job.result()) == [
+            ("2023-01-01", 1, D("20.00")), ("2023-01-02", 1, D("99.00")), ("2023-01-03", 1, D("40.00")), ("None", 1, D("30.00"))
+        ]
+    finally:
+        query.stop()

@@ -7,8 +7,10 @@ exactly what its first attempt wrote. Together with the checkpoint, a stop and r
 neither loses nor doubles rows, and the final result does not depend on arrival order or
 batching.
 
-``trigger(availableNow=True)`` processes everything available and stops, which is how a
-scheduled incremental run works; a continuously running job uses a processing-time trigger.
+Each job is built as a :class:`StreamJob`. ``run_available()`` processes everything
+available and stops (``trigger(availableNow=True)``, how a scheduled incremental run
+works); ``start(trigger)`` returns the running query, e.g. with a processing-time trigger
+for a job that runs continuously.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ import datetime as _dt
 import hashlib
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from vendalake import schema
@@ -81,33 +85,44 @@ def _empty_versions(spark: SparkSession, path: str, ddl: str) -> None:
     spark.createDataFrame([], f"{ddl}, batch_id BIGINT").write.mode("ignore").partitionBy("batch_id").parquet(path)
 
 
-def _run(
-    updates: DataFrame,
-    folder: str,
-    handle: Callable[[DataFrame, int], None],
-    trigger: dict | None = None,
-) -> None:
-    query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(handle)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    query.awaitTermination()
+@dataclass
+class StreamJob:
+    """A streaming job ready to start: its update stream, the folder holding its checkpoint
+    and sinks, the micro-batch handler and a reader of its current result."""
+
+    updates: DataFrame
+    folder: str
+    handle: Callable[[DataFrame, int], None]
+    result: Callable[[], DataFrame]
+
+    def start(self, trigger: dict | None = None) -> StreamingQuery:
+        """Start the query; ``trigger`` as for ``DataStreamWriter.trigger`` (for example
+        ``{"processingTime": "1 minute"}`` to run continuously)."""
+        return (
+            self.updates.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self.handle)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
+    def run_available(self) -> DataFrame:
+        """Process everything available now, stop, and return the result."""
+        self.start({"availableNow": True}).awaitTermination()
+        return self.result()
 
-def stream_daily_sales(
+
+def daily_sales_job(
     spark: SparkSession,
     source_dir: str,
     folder: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> StreamJob:
     """Daily sale count and revenue, kept up to date while the extract streams in.
 
     Each sale id counts once, by its surviving pull. Every micro-batch folds the changed
-    survivors into the daily table incrementally (see ``vendalake.streaming.daily``);
-    the result is the daily table after the last batch.
+    survivors into the daily table incrementally (see ``vendalake.streaming.daily``); the
+    result is the daily table after the latest batch.
     """
     folder = folder or job_folder(spark, "stream_daily_sales")
     daily.initialise(spark, folder)
@@ -116,8 +131,17 @@ def stream_daily_sales(
     def handle(batch: DataFrame, batch_id: int) -> None:
         daily.apply_batch(spark, folder, batch, batch_id)
 
-    _run(surviving_pulls(stream), folder, handle)
-    return daily.current_daily(spark, folder)
+    return StreamJob(surviving_pulls(stream), folder, handle, lambda: daily.current_daily(spark, folder))
+
+
+def stream_daily_sales(
+    spark: SparkSession,
+    source_dir: str,
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run :func:`daily_sales_job` over everything available and return the daily report."""
+    return daily_sales_job(spark, source_dir, folder, max_files_per_trigger).run_available()
 
 
 def open_stream_lake(
@@ -149,13 +173,13 @@ def _run_date(spark: SparkSession, on: _dt.date | str | None) -> _dt.date:
     return on if isinstance(on, _dt.date) else _dt.date.fromisoformat(on)
 
 
-def stream_lake_ingest(
+def lake_ingest_job(
     spark: SparkSession,
     source_dir: str,
     on: _dt.date | str | None = None,
     folder: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> StreamJob:
     """Continuously load the extract into a partitioned lake table, one row per sale id.
 
     When a better pull of a sale arrives, the sale's lake row is replaced (only its day
@@ -177,17 +201,27 @@ def stream_lake_ingest(
         finally:
             rows.unpersist()
 
-    _run(surviving_pulls(stream), folder, handle)
-    return lake.lake_scan(spark, table)
+    return StreamJob(surviving_pulls(stream), folder, handle, lambda: lake.lake_scan(spark, table))
 
 
-def stream_change_upsert(
+def stream_lake_ingest(
     spark: SparkSession,
     source_dir: str,
     on: _dt.date | str | None = None,
     folder: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Run :func:`lake_ingest_job` over everything available and return the lake's rows."""
+    return lake_ingest_job(spark, source_dir, on, folder, max_files_per_trigger).run_available()
+
+
+def change_upsert_job(
+    spark: SparkSession,
+    source_dir: str,
+    on: _dt.date | str | None = None,
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamJob:
     """Apply the change feed to the lake table as events arrive.
 
     The state store keeps each sale's last event (greatest ``changed_at``, then
@@ -220,21 +254,31 @@ def stream_change_upsert(
         finally:
             upserts.unpersist()
 
-    _run(last, folder, handle)
-    return lake.lake_scan(spark, table)
+    return StreamJob(last, folder, handle, lambda: lake.lake_scan(spark, table))
+
+
+def stream_change_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    on: _dt.date | str | None = None,
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run :func:`change_upsert_job` over everything available and return the lake's rows."""
+    return change_upsert_job(spark, source_dir, on, folder, max_files_per_trigger).run_available()
 
 
 WINDOW_DDL = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, rows BIGINT, revenue DECIMAL(20,2)"
 
 
-def stream_windowed_revenue_watermark(
+def windowed_revenue_job(
     spark: SparkSession,
     source_dir: str,
     lateness: str = "2 hours",
     window: str = "1 hour",
     folder: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> StreamJob:
     """Rows and revenue pulled per hour of ``extracted_at`` over the streamed extract.
 
     The watermark trails the latest extraction time seen by ``lateness``. A row is never
@@ -266,5 +310,21 @@ def stream_windowed_revenue_watermark(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, windows_path, batch_id)
 
-    _run(hourly, folder, handle)
-    return latest_versions(spark, windows_path, WINDOW_DDL, "window_start").orderBy("window_start")
+    return StreamJob(
+        hourly,
+        folder,
+        handle,
+        lambda: latest_versions(spark, windows_path, WINDOW_DDL, "window_start").orderBy("window_start"),
+    )
+
+
+def stream_windowed_revenue_watermark(
+    spark: SparkSession,
+    source_dir: str,
+    lateness: str = "2 hours",
+    window: str = "1 hour",
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run :func:`windowed_revenue_job` over everything available and return the windows."""
+    return windowed_revenue_job(spark, source_dir, lateness, window, folder, max_files_per_trigger).run_available()
