@@ -1,4 +1,8 @@
-"""Small sales tables built by the tests."""
+"""Small sales tables built by the tests.
+
+The seed and sample rows are the example data of the original exercise; every other row
+the tests build (bad dates, odd regions, odd quantities) is made up for the tests.
+"""
 
 from __future__ import annotations
 

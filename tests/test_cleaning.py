@@ -11,6 +11,7 @@ from vendalake.functions import cast_money, line_total, ratio_money, strict_iso_
 from vendalake.operators import audits, cleaning, reports
 
 
+# Date texts below are deliberately malformed, made up for the test.
 @pytest.mark.parametrize(
     "text,expected",
     [
@@ -77,6 +78,7 @@ def test_year_month_label_is_unpadded(spark):
     assert [r[0] for r in df.select(year_month_label("y", "m")).collect()] == ["2023-7", "2023-10", None]
 
 
+# Sales below are made up for the tests, odd values included on purpose.
 def _sale(i, date, amount="10.00", region="Sul", product=101, pulled=PULLED, qty=1):
     return (i, date, product, 1001, qty, "10.00", amount, 1, region, pulled)
 

@@ -20,6 +20,7 @@ from vendalake.sources import lake
 ON = dt.date(2024, 6, 30)
 
 
+# Lake rows, extracts and change events below are made up for the tests.
 def _lake_row(i, day, amount="10.00", processed=dt.date(2024, 1, 1)):
     return (i, day, 101, 1001, 1, D("10.00"), D(amount), 1, "Sul", processed, day.year, day.month, day.day)
 

@@ -18,7 +18,8 @@ def _hours(h):
     return T0 + dt.timedelta(hours=h)
 
 
-# (id, date, product, customer, qty, price, amount, seller, region, pulled)
+# Pulls made up for the tests: (id, date, product, customer, qty, price, amount, seller,
+# region, pulled); "bad" is a deliberately unparsable date.
 PULLS = [
     (1, "2023-01-01", 101, 1, 1, "10.00", "10.00", 1, "Sul", _hours(5)),
     (1, "2023-01-02", 101, 1, 1, "10.00", "99.00", 1, "Sul", _hours(1)),  # earliest pull wins, arrives last
