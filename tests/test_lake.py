@@ -95,6 +95,12 @@ def test_partition_layout_and_leap_day(spark):
     assert layout[(2024, 2, 29)] == 1
     assert sum(layout.values()) == 21
     assert all(None not in k for k in layout)
+    # Folders on disk: unpadded keys, no folder for NULL keys.
+    folders = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/lake_partition_layout-*/lake/sale_year=*/sale_month=*/sale_day=*")
+    names = {"/".join(f.split("/")[-3:]) for f in folders}
+    assert "sale_year=2024/sale_month=2/sale_day=29" in names
+    assert "sale_year=2023/sale_month=7/sale_day=13" in names
+    assert not any("HIVE_DEFAULT" in n or "=0" in n for n in names)
 
 
 def test_sorted_write_orders_rows_inside_files(spark):
