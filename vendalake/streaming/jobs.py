@@ -184,7 +184,7 @@ def lake_ingest_job(
 
     When a better pull of a sale arrives, the sale's lake row is replaced (only its day
     partitions are rewritten); a survivor that breaks the contract is removed from the lake
-    and quarantined with its reasons. Returns the lake table's rows.
+    and quarantined with its reasons. The job's result is the lake table's rows.
     """
     folder = folder or job_folder(spark, "stream_lake_ingest")
     on = _run_date(spark, on)
@@ -228,7 +228,7 @@ def change_upsert_job(
     ``change_id``), so an older event arriving late never overrides a newer one, and a
     redelivered event changes nothing. Each batch rewrites the days of the sales whose last
     event changed. Events whose row breaks the contract are written to ``rejected``.
-    Returns the lake table's rows.
+    The job's result is the lake table's rows.
     """
     folder = folder or job_folder(spark, "stream_change_upsert")
     on = _run_date(spark, on)
@@ -239,8 +239,7 @@ def change_upsert_job(
     events = changes.normalize_ops(
         changes_stream(spark, stream_path(source_dir, "legacy_sale_changes"), max_files_per_trigger)
     )
-    columns = [c for c in events.columns]
-    last = best_per_key(events, "sale_id", ["changed_at", "change_id"], columns, descending=True)
+    last = best_per_key(events, "sale_id", ["changed_at", "change_id"], list(events.columns), descending=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upserts = changes.upsert_rows(batch, on).persist()
