@@ -203,8 +203,13 @@ def merge_into_lake(
     rejected_path: str,
     on: _dt.date | str | None = None,
 ) -> int:
-    """Upsert a change feed into the lake table; return the number of rejected events."""
-    last = changes.last_events(feed)
+    """Upsert a change feed into the lake table; return the number of rejected events.
+
+    The feed's last event per sale is computed once and checkpointed, since both the
+    rejected-events report and the merge read it.
+    """
+    shared_folder(spark)
+    last = changes.last_events(feed).checkpoint(eager=True)
     upserts = changes.upsert_rows(last, on)
     accepted = upserts.where(F.size("reasons") == 0).select(*schema.LAKE_COLUMNS)
     rejected = upserts.where(F.size("reasons") > 0).select(
@@ -243,9 +248,8 @@ def rewrite_sales(
     else:
         held = current.join(touched, "sale_id", "left_semi").select(*parts)
     days = held.unionByName(replacements.select(*parts)).distinct().checkpoint(eager=True)
-    # Touched days are calendar days, so their list is bounded by the calendar; the
-    # broadcast join on the partition keys lets Spark read only those day folders.
-    kept = current.join(F.broadcast(days), parts, "left_semi").join(touched, "sale_id", "left_anti")
+    # Only the touched day folders are read (a partition filter over a calendar-bounded list).
+    kept = current.where(lake.days_filter(days)).join(touched, "sale_id", "left_anti")
     rewritten = kept.unionByName(replacements.select(*schema.LAKE_COLUMNS)).checkpoint(eager=True)
     lake.overwrite_partitions(rewritten, table)
     emptied = days.join(rewritten.select(*parts), parts, "left_anti")
@@ -349,7 +353,7 @@ def resumable_load(
     if "before" not in done:
         # Taken before any month is written: the current rows of every day the load touches.
         days = loadable.select(*parts).distinct()
-        held = lake.lake_scan(spark, table).join(F.broadcast(days), parts, "left_semi")
+        held = lake.lake_scan(spark, table).where(lake.days_filter(days))
         held.write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(before_path)
         _record(spark, progress_path, "before")
     before = spark.read.schema(schema.LAKE_DDL).parquet(before_path).select(*schema.LAKE_COLUMNS)

@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake import schema
@@ -217,6 +217,23 @@ def read_lake_path(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.LAKE_DDL).parquet(path).select(*schema.LAKE_COLUMNS)
 
 
+def day_key(year: Column | str = "sale_year", month: Column | str = "sale_month", day: Column | str = "sale_day") -> Column:
+    """``yyyymmdd`` as an integer, computed from the partition columns only."""
+    col = lambda c: F.col(c) if isinstance(c, str) else c
+    return col(year) * 10000 + col(month) * 100 + col(day)
+
+
+def days_filter(days: DataFrame) -> Column:
+    """A filter on the partition columns that keeps exactly the listed days.
+
+    The list has at most one row per calendar day, so it is collected; a predicate that
+    references only partition columns lets Spark skip every other day folder when it lists
+    the table.
+    """
+    keys = sorted({r[0] for r in days.select(day_key().alias("k")).distinct().collect()})
+    return day_key().isin(keys) if keys else F.lit(False)
+
+
 def month_scan(lake: DataFrame, year: int, month: int) -> DataFrame:
     """Rows of one month (partition pruning applies when ``lake`` is a partitioned table)."""
     return lake.where((F.col("sale_year") == year) & (F.col("sale_month") == month))
