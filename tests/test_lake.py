@@ -190,3 +190,12 @@ def test_odd_regions_round_trip(spark):
     lake.table_append(cleaning.to_lake_rows(cleaning.silver_sales(bronze(spark, rows)), ON), table)
     back = {r.sale_id: r.region for r in lake.lake_scan(spark, table).collect()}
     assert back == {i + 1: r for i, r in enumerate(regions)}
+
+
+def test_shared_folder_is_stable(spark):
+    from vendalake.session import shared_folder
+
+    first = shared_folder(spark)
+    assert shared_folder(spark) == first
+    assert job_folder(spark, "a") != job_folder(spark, "a")
+    assert job_folder(spark, "a").startswith(first)

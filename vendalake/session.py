@@ -18,24 +18,29 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for the jobs' tables, logs and checkpoints.
 
-    When it is unset and Spark runs in local mode, a new local folder is created and set as
-    the checkpoint folder; on a cluster an unset folder is an error, since a machine-local
-    folder would not be visible to other executors.
+    It is ``spark.checkpoint.dir`` when the cluster sets it, else the folder already set
+    with ``SparkContext.setCheckpointDir``. When neither is set and Spark runs in local
+    mode, a new local folder is created and set as the checkpoint folder; on a cluster an
+    unset folder is an error, since a machine-local folder would not be visible to other
+    executors.
     """
+    context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_KEY, None)
-    if not folder:
-        master = spark.conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-        folder = tempfile.mkdtemp(prefix="vendalake-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
-    folder = folder.rstrip("/")
-    # DataFrame.checkpoint writes under the context's folder; make sure it is the shared one.
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if folder:
+        # DataFrame.checkpoint writes under the context's folder; make sure it is set.
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="vendalake-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
