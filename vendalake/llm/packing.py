@@ -21,7 +21,10 @@ from vendalake.llm.word_tokens import WordTokenizer
 from vendalake.session import job_folder
 from vendalake.sources.tables import read_table
 
-loaded_tokenizer = lru_cache(maxsize=1)(WordTokenizer)
+
+@lru_cache(maxsize=1)
+def loaded_tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
 
 
 def encode_partition(path: str, end_id: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

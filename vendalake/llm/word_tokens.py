@@ -1,13 +1,9 @@
-"""Token ids of a word-based tokenizer, with the ids of recent words kept for reuse.
-
-For tokenizer files like CLIP's: lower-cased byte-level BPE with word ends that drops white
-space and never joins what it separates. A text's ids are then those of its words, one
-after the other, and nine words in ten have been seen before.
-"""
+"""Token ids of whole texts from those of their words, most of which have been seen before."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import tokenizers
@@ -22,29 +18,24 @@ NOT_SPACE = "\x1c\x1d\x1e\x1f"
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
-def words_of(text: str) -> list[str]:
-    if any(c in text for c in NOT_SPACE):
-        return [word for word in re.split(r"[ \t\r\n]+", text) if word]
-    return text.split()
-
+class WordCache:
+    """Encodes texts word by word: ``split`` cuts a text, ``look_up`` gives the ids of new words.
 
-class WordTokenizer:
-    """Encodes texts by the tokenizer file at ``path``, without special tokens."""
+    Ids are little-endian unsigned 32-bit integers; a text's are those of its words in a row.
+    """
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+    def __init__(self, split: Callable[[str], list[str]], look_up: Callable[[list[str]], dict[str, bytes]]) -> None:
+        self.split, self.look_up = split, look_up
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
         encoded: list[bytes] = []
         start = size = 0
         for end, text in enumerate(texts, 1):
             size += len(text)
             if size >= CHARS_AT_ONCE or end == len(texts):
-                split = [words_of(x) for x in texts[start:end]]
+                split = [self.split(x) for x in texts[start:end]]
                 self._learn(set().union(*split))
                 encoded += [b"".join(map(self.recent.__getitem__, words)) for words in split]
                 start, size = end, 0
@@ -54,19 +45,44 @@ class WordTokenizer:
         """Have the ids of all ``words`` in ``recent``; words not used for long are let go."""
         if len(self.recent) > KEPT_WORDS:
             self.older, self.recent = self.recent, {}
-        rare = []
+        unseen = words - self.recent.keys()
+        known = unseen & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in known)
+        if new := list(unseen - known):
+            self.recent |= self.look_up(new)
+
+
+def words_of(text: str) -> list[str]:
+    if any(c in text for c in NOT_SPACE):
+        return [word for word in re.split(r"[ \t\r\n]+", text) if word]
+    return text.split()
+
+
+class WordTokenizer(WordCache):
+    """Encodes texts by the tokenizer file at ``path``, without special tokens.
+
+    For files like CLIP's: lower-cased byte-level BPE with word ends, which drops white space
+    and never joins what it separates.
+    """
+
+    def __init__(self, path: str) -> None:
+        super().__init__(words_of, self._encode_words)
+        self.tokenizer = tokenizers.Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        found, others = {}, []
         tokenize = self.tokenizer.model.tokenize
-        for word in words - self.recent.keys():
-            if word in self.older:
-                self.recent[word] = self.older[word]
-            elif word.isascii() and word.isprintable():
+        for word in words:
+            if word.isascii() and word.isprintable():
                 ids = [token.id for piece in ASCII_PIECES.findall(word.lower()) for token in tokenize(piece)]
-                self.recent[word] = np.array(ids, "<u4").tobytes()
+                found[word] = np.array(ids, "<u4").tobytes()
             else:
-                rare.append(word)
-        if rare:
-            found = self.tokenizer.encode(" ".join(rare), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            starts = np.cumsum([0] + [len(word) + 1 for word in rare])
-            cuts = (4 * np.searchsorted(np.array(found.offsets).reshape(-1, 2)[:, 0], starts)).tolist()
-            self.recent |= {word: ids[low:high] for word, low, high in zip(rare, cuts, cuts[1:])}
+                others.append(word)
+        if others:
+            encoding = self.tokenizer.encode(" ".join(others), add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            starts = np.cumsum([0] + [len(word) + 1 for word in others])
+            cuts = (4 * np.searchsorted(np.array(encoding.offsets).reshape(-1, 2)[:, 0], starts)).tolist()
+            found |= {word: ids[low:high] for word, low, high in zip(others, cuts, cuts[1:])}
+        return found
