@@ -4,6 +4,7 @@ change merge, partition layout and order inside files."""
 import datetime as dt
 import glob
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.rows import SEED, bronze, extract_rows
 from vendalake import schema
 from vendalake.operators import cleaning
-from vendalake.plans import loading
+from vendalake.plans import loading, upkeep
 from vendalake.session import job_folder, unique_table_name
 from vendalake.sources import lake
 
@@ -96,10 +97,10 @@ def test_partition_layout_and_leap_day(spark):
     assert sum(layout.values()) == 21
     assert all(None not in k for k in layout)
     # Folders on disk: unpadded keys, no folder for NULL keys.
-    folders = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/lake_partition_layout-*/lake/sale_year=*/sale_month=*/sale_day=*")
+    folders = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/lake_partition_layout-*/lake/year=*/month=*/day=*")
     names = {"/".join(f.split("/")[-3:]) for f in folders}
-    assert "sale_year=2024/sale_month=2/sale_day=29" in names
-    assert "sale_year=2023/sale_month=7/sale_day=13" in names
+    assert "year=2024/month=2/day=29" in names
+    assert "year=2023/month=7/day=13" in names
     assert not any("HIVE_DEFAULT" in n or "=0" in n for n in names)
 
 
@@ -199,3 +200,92 @@ def test_shared_folder_is_stable(spark):
     assert shared_folder(spark) == first
     assert job_folder(spark, "a") != job_folder(spark, "a")
     assert job_folder(spark, "a").startswith(first)
+
+
+def test_overlapping_overwrites_keep_every_other_day(spark):
+    """Two jobs write different days of their tables at the same time, in one session."""
+    days = [dt.date(2023, 1, d) for d in range(1, 9)]
+    tables = [_table(spark, f"overlap{i}")[0] for i in range(4)]
+    for table in tables:
+        lake.table_append(spark.createDataFrame([_lake_row(d.day, d) for d in days], schema.LAKE_DDL), table)
+
+    def rewrite(table):
+        for day in days[:3]:
+            lake.overwrite_partitions(spark.createDataFrame([_lake_row(100 + day.day, day)], schema.LAKE_DDL), table)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(rewrite, tables))
+    for table in tables:
+        assert sorted(r.sale_id for r in lake.lake_scan(spark, table).collect()) == [4, 5, 6, 7, 8, 101, 102, 103]
+
+
+def test_overwrite_refuses_a_table_that_would_lose_days(spark):
+    table = f"{unique_table_name('sales')}"
+    spark.sql(f"CREATE TABLE {table} ({schema.LAKE_DDL}) USING parquet PARTITIONED BY (sale_year, sale_month, sale_day)")
+    with pytest.raises(ValueError, match="other days"):
+        lake.overwrite_partitions(spark.createDataFrame([_lake_row(1, dt.date(2023, 1, 1))], schema.LAKE_DDL), table)
+
+
+def test_replace_drops_the_days_without_new_rows(spark):
+    table, folder = _table(spark, "replace")
+    lake.table_append(spark.createDataFrame([_lake_row(i, dt.date(2023, 1, i)) for i in (1, 2, 3)], schema.LAKE_DDL), table)
+    new = [_lake_row(7, dt.date(2023, 1, 2)), _lake_row(8, dt.date(2023, 5, 5))]
+    for _ in range(2):
+        assert lake.replace_table(spark.createDataFrame(new, schema.LAKE_DDL), table) == 2
+        assert _rows(lake.lake_scan(spark, table)) == sorted(new)
+    none = spark.createDataFrame(new, schema.LAKE_DDL).repartition(2).where("sale_id < 0")
+    assert lake.replace_table(none, table) == 0
+    assert lake.lake_scan(spark, table).count() == 0
+
+
+def test_quarantined_rows_stay_whole_and_counts_are_kept(spark):
+    extract = SEED + [(50, "31/12/2023", None, 7, 1, "1.00", "2.00", 1, "Sul")]
+    src = _source(spark, extract)
+    table, folder = _table(spark, "quarantine")
+    loading.quarantine_load(spark, spark.read.parquet(f"{src}/legacy_sales.parquet"), table, folder, ON)
+    row = spark.read.parquet(f"{folder}/quarantine").first()
+    assert (row.sale_id, row.raw_sale_date, row.amount, row.reasons) == (50, "31/12/2023", D("2.00"), ["null_sale_date", "null_product_id"])
+    assert row.extracted_at is not None
+    counts = spark.read.parquet(f"{folder}/counts").first()
+    silver = cleaning.silver_sales(bronze(spark, extract)).count()
+    assert (counts.appended, counts.quarantined) == (20, 1) and counts.appended + counts.quarantined == silver
+
+
+def test_checked_extract_loads_whole(spark):
+    src = _source(spark, SEED[:1], [_lake_row(900, dt.date(2023, 5, 15))])
+    spark.createDataFrame(extract_rows(SEED), schema.EXTRACT_DDL).write.parquet(f"{src}/checked_sales.parquet")
+    assert sum(r.units for r in loading.load_sales_lake(spark, src, ON).collect()) == 1 + sum(r[4] for r in SEED)
+
+
+def test_jobs_work_on_an_existing_table(spark):
+    """The rows of an existing table are merged, not those of the source folder's lake table."""
+    stale = (1, dt.date(2023, 7, 13), 108, 1820, 8, D("50.64"), D("1.00"), 2, "Centro", dt.date(2024, 1, 1), 2023, 7, 13)
+    same = (2, dt.date(2023, 7, 30), 104, 1290, 8, D("35.21"), D("281.68"), 18, "Oeste", dt.date(2024, 1, 1), 2023, 7, 30)
+    other = _lake_row(900, dt.date(2023, 5, 15))
+    src = _source(spark, [*SEED[:4], (60, None, 1, 1, 1, "1.00", "1.00", 1, "Sul")], [_lake_row(77, dt.date(2020, 1, 1))])
+    table, _ = _table(spark, "existing")
+    lake.table_append(spark.createDataFrame([stale, same, other, other, _lake_row(3, dt.date(2022, 1, 1)), _lake_row(3, dt.date(2022, 1, 1))], schema.LAKE_DDL), table)
+    merged = _rows(upkeep.merge_extract_into_lake(spark, src, ON, table=table))
+    assert [(r[0], r[1].isoformat(), r[9]) for r in merged] == [
+        (1, "2023-07-13", ON), (2, "2023-07-30", dt.date(2024, 1, 1)), (3, "2023-09-13", ON), (4, "2023-05-15", ON),
+        (900, "2023-05-15", dt.date(2024, 1, 1)), (900, "2023-05-15", dt.date(2024, 1, 1)),
+    ]
+    counts = [spark.read.parquet(f).first() for f in glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/merge_extract-*/counts")]
+    assert (1, 2, 1) in [tuple(c) for c in counts]
+    later = dt.date(2025, 1, 1)
+    assert _rows(upkeep.merge_extract_into_lake(spark, src, later, table=table)) == merged
+
+
+def test_repair_keeps_one_row_per_sale_and_few_files(spark):
+    table, folder = _table(spark, "repair")
+    day = dt.date(2023, 1, 1)
+    rows = [_lake_row(1, day), _lake_row(1, day), _lake_row(1, day, amount="5.00"), _lake_row(2, day), _lake_row(3, dt.date(2023, 1, 2)), _lake_row(3, day)]
+    for row in rows:
+        lake.table_append(spark.createDataFrame([row], schema.LAKE_DDL), table)
+    want = sorted([_lake_row(1, day, amount="5.00"), _lake_row(2, day), _lake_row(3, day)])
+    for attempt, removed, differing in ((1, 3, 3), (2, 0, 0)):
+        upkeep.repair_table(spark, table, f"{folder}/{attempt}")
+        assert _rows(lake.lake_scan(spark, table)) == want
+        assert spark.read.parquet(f"{folder}/{attempt}/counts").first().removed == removed
+        assert spark.read.parquet(f"{folder}/{attempt}/removed").count() == differing
+    assert len(glob.glob(f"{folder}/ns/**/*.parquet", recursive=True)) <= upkeep.FILES_PER_DAY

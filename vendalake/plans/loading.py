@@ -1,10 +1,10 @@
 """Lake loading jobs: the all-or-nothing load, the quarantine load, full refresh, resumable
 load, day-partition backfill, the change-feed merge, and the layout checks.
 
-Each job works on a lake table it creates under the shared folder (see
-``vendalake.session``), seeded with the rows the lake held before the job, and returns
-what the job's result is: the monthly report read back from the lake, or the table's rows
-afterwards.
+A job works on the lake table that its ``table`` names. Without a name it makes a table of its
+own under the shared folder (see ``vendalake.session``), filled with the rows of
+``lake_sales``. It returns what the job's result is: the monthly report read back from the
+lake, or the table's rows afterwards.
 """
 
 from __future__ import annotations
@@ -22,17 +22,22 @@ from vendalake.operators import changes, cleaning, reports
 from vendalake.plans.sqlparts import LOADABLE_SQL, SILVER_SQL, label_sql, ratio_sql
 from vendalake.session import job_folder, shared_folder, unique_table_name
 from vendalake.sources import lake, sale_index
-from vendalake.sources.tables import read_changes, read_extract, read_lake_rows
+from vendalake.sources.tables import read_changes, read_extract, read_lake_rows, read_table
 
 log = logging.getLogger(__name__)
 
 NAMESPACE = "sales_lake"
 
 
-def open_lake(spark: SparkSession, job: str, seed: DataFrame | None = None) -> tuple[str, str]:
-    """Create a namespace and a partitioned lake table for one job run under the shared
-    folder; fill it with ``seed`` rows. Returns ``(table, folder)``."""
+def open_lake(spark: SparkSession, job: str, seed: DataFrame | None = None, table: str | None = None) -> tuple[str, str]:
+    """The lake table and the folder for one job run: ``(table, folder)``.
+
+    An existing ``table`` is used as it is. Without one, a namespace and a partitioned table
+    are created under the shared folder and filled with ``seed`` rows.
+    """
     folder = job_folder(spark, job)
+    if table is not None:
+        return table, folder
     namespace = unique_table_name(NAMESPACE)
     table = f"{namespace}.{job}"
     lake.create_lake_table(spark, table, namespace_location=f"{folder}/namespace")
@@ -52,50 +57,56 @@ def load_silver(
 
 
 def load_sales_lake(
-    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None
+    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None, table: str | None = None, extract: str = "checked_sales"
 ) -> DataFrame:
-    """All-or-nothing load of silver into the lake, then the monthly report read from the lake.
+    """All-or-nothing load of an extract's silver rows into the lake, then the monthly report read from the lake.
+
+    The extract is the one of the source that checks its sales, since a single incomplete sale
+    stops the load.
 
     Raises ``ContractViolation`` (and leaves the table as it was) when any silver row is not
     loadable.
     """
-    table, _ = open_lake(spark, "load_sales_lake", read_lake_rows(spark, source_dir))
-    load_silver(spark, read_extract(spark, source_dir), table, on)
+    table, _ = open_lake(spark, "load_sales_lake", read_lake_rows(spark, source_dir), table)
+    load_silver(spark, read_table(spark, source_dir, extract, schema.EXTRACT_DDL), table, on)
     return reports.monthly_sales(lake.lake_scan(spark, table))
 
 
+def checked_silver(bronze: DataFrame, on: _dt.date | str | None = None) -> DataFrame:
+    """Silver rows with the load's columns, the raw date text and the contract rules they break (``reasons``)."""
+    return cleaning.stamp_load_columns(cleaning.silver_with_raw_date(bronze), on).withColumn("reasons", schema.broken_rules())
+
+
 def quarantine_load(
     spark: SparkSession,
     bronze: DataFrame,
     table: str,
-    quarantine_path: str,
+    folder: str,
     on: _dt.date | str | None = None,
 ) -> tuple[int, int]:
-    """Append loadable silver rows; write the others with their broken rules to the
-    quarantine folder. Returns ``(appended, quarantined)``.
+    """Append loadable silver rows; set the others aside. Returns ``(appended, quarantined)``.
 
-    Silver is computed once and checkpointed to the shared folder, so both writes use the
-    same rows and the dedup shuffle runs once.
+    ``<folder>/quarantine`` gets every other silver row whole, with its raw date text and its broken rules, so that it
+    can be repaired; ``<folder>/counts`` gets one row with the two counts. Silver is computed once
+    and checkpointed to the shared folder, so both writes use the same rows.
     """
-    silver = cleaning.to_lake_rows(cleaning.silver_sales(bronze), on).withColumn(
-        "reasons", schema.broken_rules()
-    )
     shared_folder(spark)
-    silver = silver.checkpoint(eager=True)
-    rejected = silver.where(F.size("reasons") > 0)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    quarantined = spark.read.parquet(quarantine_path).count()
-    appended = lake.table_append(silver.where(F.size("reasons") == 0).drop("reasons"), table, enforce=True)
+    silver = checked_silver(bronze, on).checkpoint(eager=True)
+    silver.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    quarantined = spark.read.parquet(f"{folder}/quarantine").count()
+    appended = lake.table_append(silver.where(F.size("reasons") == 0), table, enforce=True)
+    counts = spark.createDataFrame([(appended, quarantined)], "appended BIGINT, quarantined BIGINT")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{folder}/counts")
     log.info("appended %s rows to %s, quarantined %s", appended, table, quarantined)
     return appended, quarantined
 
 
 def load_sales_lake_quarantine(
-    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None
+    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None, table: str | None = None
 ) -> DataFrame:
     """Load the loadable silver rows, quarantine the rest, return the monthly report of the lake."""
-    table, folder = open_lake(spark, "load_sales_lake_quarantine", read_lake_rows(spark, source_dir))
-    quarantine_load(spark, read_extract(spark, source_dir), table, f"{folder}/quarantine", on)
+    table, folder = open_lake(spark, "load_sales_lake_quarantine", read_lake_rows(spark, source_dir), table)
+    quarantine_load(spark, read_extract(spark, source_dir), table, folder, on)
     return reports.monthly_sales(lake.lake_scan(spark, table))
 
 
@@ -131,10 +142,10 @@ _LOADABLE_LAKE_ROWS_SQL = (
 
 
 def full_refresh_lake(
-    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None
+    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None, table: str | None = None
 ) -> DataFrame:
     """Replace the lake's contents with the loadable silver rows; a rerun leaves the same table."""
-    table, _ = open_lake(spark, "full_refresh_lake", read_lake_rows(spark, source_dir))
+    table, _ = open_lake(spark, "full_refresh_lake", table=table)  # what a lake held before would go anyway
     lake.replace_table(loadable_lake_rows(read_extract(spark, source_dir), on), table)
     return lake.lake_scan(spark, table)
 
@@ -145,8 +156,10 @@ FULL_REFRESH_LAKE_SQL = _LOADABLE_LAKE_ROWS_SQL
 def lake_partition_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write loadable silver rows partitioned by year/month/day; count rows per folder."""
     path = f"{job_folder(spark, 'lake_partition_layout')}/lake"
-    lake.partitioned_write(loadable_lake_rows(read_extract(spark, source_dir)), path, mode="errorifexists")
-    return lake.partition_layout(spark, path)
+    folders = dict(zip(schema.PARTITION_COLUMNS, ("year", "month", "day")))
+    rows = loadable_lake_rows(read_extract(spark, source_dir)).withColumnsRenamed(folders)
+    lake.partitioned_write(rows, path, tuple(folders.values()), mode="errorifexists")
+    return lake.partition_layout(spark, path, tuple(folders.values()))
 
 
 LAKE_PARTITION_LAYOUT_SQL = (
@@ -168,10 +181,10 @@ SORTED_LAKE_WRITE_SQL = _LOADABLE_LAKE_ROWS_SQL
 
 
 def reload_day_partitions(
-    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None
+    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None, table: str | None = None
 ) -> DataFrame:
     """Backfill: replace only the day partitions the loadable silver rows touch."""
-    table, _ = open_lake(spark, "reload_day_partitions", read_lake_rows(spark, source_dir))
+    table, _ = open_lake(spark, "reload_day_partitions", read_lake_rows(spark, source_dir), table)
     lake.overwrite_partitions(loadable_lake_rows(read_extract(spark, source_dir), on), table)
     return lake.lake_scan(spark, table)
 
@@ -183,7 +196,7 @@ RELOAD_DAY_PARTITIONS_SQL = (
 
 
 def apply_sale_changes(
-    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None
+    spark: SparkSession, source_dir: str, on: _dt.date | str | None = None, table: str | None = None
 ) -> DataFrame:
     """Merge the change feed into the lake table and return the table afterwards.
 
@@ -191,7 +204,7 @@ def apply_sale_changes(
     rewritten; days that end up empty are dropped. Rejected events are written next to the
     table and logged.
     """
-    table, folder = open_lake(spark, "apply_sale_changes", read_lake_rows(spark, source_dir))
+    table, folder = open_lake(spark, "apply_sale_changes", read_lake_rows(spark, source_dir), table)
     merge_into_lake(spark, table, read_changes(spark, source_dir), f"{folder}/rejected", on)
     return lake.lake_scan(spark, table)
 
@@ -235,9 +248,9 @@ def rewrite_sales(
 
     With ``index_path`` (see ``vendalake.sources.sale_index``) the days holding the touched
     sales come from the index and only those days are read from the lake; without it the
-    lake is scanned for them. The new contents of the touched days are checkpointed before
-    the table is rewritten, since they are computed from the table itself. Running it again
-    with the same inputs leaves the same table and index, so a retried step is harmless.
+    lake is scanned for them. The touched days are overwritten while they are read: Spark puts the
+    new files in place when all are written. Running it again with the same inputs leaves the same table and index, so a
+    retried step is harmless.
     """
     shared_folder(spark)
     current = lake.lake_scan(spark, table)
@@ -250,12 +263,12 @@ def rewrite_sales(
     days = held.unionByName(replacements.select(*parts)).distinct().checkpoint(eager=True)
     # Only the touched day folders are read (a partition filter over a calendar-bounded list).
     kept = current.where(lake.days_filter(days)).join(touched, "sale_id", "left_anti")
-    rewritten = kept.unionByName(replacements.select(*schema.LAKE_COLUMNS)).checkpoint(eager=True)
+    rewritten = kept.unionByName(replacements.select(*schema.LAKE_COLUMNS))
+    emptied = days.join(rewritten.select(*parts).distinct(), parts, "left_anti").checkpoint(eager=True)
     lake.overwrite_partitions(rewritten, table)
-    emptied = days.join(rewritten.select(*parts), parts, "left_anti")
     lake.drop_days(spark, table, emptied)
     if index_path:
-        sale_index.update_index(spark, index_path, touched, rewritten.join(touched, "sale_id", "left_semi"))
+        sale_index.update_index(spark, index_path, touched, replacements)
 
 
 _LAST_EVENT_SQL = (
@@ -333,10 +346,7 @@ def resumable_load(
 
     staged_path = f"{folder}/staged"
     if "staged" not in done:
-        silver = cleaning.to_lake_rows(cleaning.silver_sales(bronze), on).withColumn(
-            "reasons", schema.broken_rules()
-        )
-        silver.write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(staged_path)
+        checked_silver(bronze, on).write.mode("overwrite").partitionBy("sale_year", "sale_month").parquet(staged_path)
         _record(spark, progress_path, "staged")
     staged = spark.read.parquet(staged_path)
     if "quarantine" not in done:

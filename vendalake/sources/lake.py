@@ -12,8 +12,7 @@ the others instead of sending it to one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +21,9 @@ from pyspark.sql import functions as F
 from vendalake import schema
 
 
+OVERWRITE_MODE = "partitionOverwriteMode"
+
+
 class ContractViolation(RuntimeError):
     """A load was refused because a row breaks the lake contract; nothing was written."""
 
@@ -38,6 +40,9 @@ def create_lake_table(
     Without ``location`` the table is managed: it lives in the namespace's folder and
     dropping one of its partitions removes the partition's files. With ``location`` it is
     an external table over that folder, whose files Spark never deletes.
+
+    The table itself says that an overwrite replaces only the days that the new rows have, so
+    jobs that run side by side need no common session setting.
     """
     if "." in table:
         namespace = table.split(".")[0]
@@ -46,7 +51,7 @@ def create_lake_table(
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.LAKE_DDL}) USING parquet "
-        f"PARTITIONED BY ({', '.join(schema.PARTITION_COLUMNS)}){where}"
+        f"OPTIONS ({OVERWRITE_MODE}='dynamic') PARTITIONED BY ({', '.join(schema.PARTITION_COLUMNS)}){where}"
     )
 
 
@@ -109,24 +114,12 @@ def _table_order(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     return df.select(*columns)
 
 
-@contextmanager
-def write_settings(spark: SparkSession, overwrite_mode: str | None = None) -> Iterator[None]:
-    """The partition overwrite mode for the duration of one lake write, restored afterwards
-    (``insertInto`` takes it from the session)."""
-    settings = {}
-    if overwrite_mode:
-        settings["spark.sql.sources.partitionOverwriteMode"] = overwrite_mode
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _overwrite(rows: DataFrame, table: str) -> None:
+    """Replace the days that ``rows`` has; ``rows`` may read the table."""
+    details = {r.col_name: r.data_type for r in rows.sparkSession.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if f"{OVERWRITE_MODE}=dynamic" not in details.get("Storage Properties", ""):
+        raise ValueError(f"{table} would lose its other days: create it with OPTIONS ({OVERWRITE_MODE}='dynamic')")
+    rebalance(rows).write.insertInto(table, overwrite=True)
 
 
 def rebalance(df: DataFrame, keys: Sequence[str] = tuple(schema.PARTITION_COLUMNS)) -> DataFrame:
@@ -136,10 +129,6 @@ def rebalance(df: DataFrame, keys: Sequence[str] = tuple(schema.PARTITION_COLUMN
     return df.hint("rebalance", parts, *keys)
 
 
-def _rebalanced(df: DataFrame) -> DataFrame:
-    return rebalance(df)
-
-
 def table_append(df: DataFrame, table: str, enforce: bool = True) -> int:
     """Append rows to the lake table, matching columns by name; return the rows written.
 
@@ -153,7 +142,7 @@ def table_append(df: DataFrame, table: str, enforce: bool = True) -> int:
     written = Observation("appended")
     rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
     try:
-        _rebalanced(rows).write.insertInto(table)
+        rebalance(rows).write.insertInto(table)
     except PySparkException as err:
         if "lake contract refuses" in str(err):
             raise ContractViolation(str(err).split("\n")[0]) from err
@@ -164,23 +153,25 @@ def table_append(df: DataFrame, table: str, enforce: bool = True) -> int:
 def replace_table(df: DataFrame, table: str) -> int:
     """Replace every row of the lake table with ``df``; return the rows written.
 
-    A rerun with the same input leaves the same table. ``df`` must not read the table.
+    The new days are written first and the other days dropped afterwards, so that the table is
+    never empty. A rerun with the same input leaves the same table.
     """
     spark = df.sparkSession
     rows = _table_order(spark, table, df)
     written = Observation("replaced")
-    rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    with write_settings(spark, "static"):
-        _rebalanced(rows).write.insertInto(table, overwrite=True)
+    # The set of days is bounded by the calendar.
+    rows = rows.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(day_key()).alias("days"))
+    held = spark.table(table).select(*schema.PARTITION_COLUMNS).distinct().collect()
+    _overwrite(rows, table)
+    new_days = set(written.get["days"])
+    old = [tuple(day) for day in held if day.sale_year * 10000 + day.sale_month * 100 + day.sale_day not in new_days]
+    _drop_listed(spark, table, old)
     return int(written.get["rows"])
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the day partitions that ``df`` has rows for; other days keep their rows."""
-    spark = df.sparkSession
-    rows = _table_order(spark, table, df)
-    with write_settings(spark, "dynamic"):
-        _rebalanced(rows).write.insertInto(table, overwrite=True)
+    _overwrite(_table_order(df.sparkSession, table, df), table)
 
 
 def drop_days(spark: SparkSession, table: str, days: DataFrame) -> int:
@@ -191,17 +182,18 @@ def drop_days(spark: SparkSession, table: str, days: DataFrame) -> int:
     would bring back, so each of its days is first overwritten with no rows. The list
     holds at most one row per calendar day, so it is collected to build the statements.
     """
-    listed = [tuple(r) for r in days.select(*schema.PARTITION_COLUMNS).distinct().collect()]
-    if not listed:
+    return _drop_listed(spark, table, [tuple(r) for r in days.select(*schema.PARTITION_COLUMNS).distinct().collect()])
+
+
+def _drop_listed(spark: SparkSession, table: str, days: list[tuple[int, int, int]]) -> int:
+    if not days:
         return 0
-    specs = [f"PARTITION (sale_year={y}, sale_month={m}, sale_day={d})" for y, m, d in listed]
+    specs = [f"PARTITION (sale_year={y}, sale_month={m}, sale_day={d})" for y, m, d in days]
     if spark.catalog.getTable(table).tableType == "EXTERNAL":
-        data_columns = [c for c in spark.table(table).columns if c not in schema.PARTITION_COLUMNS]
-        view = "vendalake_empty_" + table.replace(".", "_")
-        spark.createDataFrame([], spark.table(table).select(*data_columns).schema).createOrReplaceTempView(view)
-        for spec in specs:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {', '.join(data_columns)} FROM {view}")
-        spark.catalog.dropTempView(view)
+        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in spark.table(table).dtypes if name not in schema.PARTITION_COLUMNS]
+        nothing = f"SELECT {', '.join(columns)} WHERE false"
+        for spec in specs:  # one after the other: writes to one table share its temporary folder
+            spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} {nothing}")
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
     return len(specs)
 
@@ -239,11 +231,15 @@ def month_scan(lake: DataFrame, year: int, month: int) -> DataFrame:
     return lake.where((F.col("sale_year") == year) & (F.col("sale_month") == month))
 
 
-def partition_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Rows per partition folder of a written lake, with the keys read back from the path."""
-    files = spark.read.schema(schema.LAKE_DDL).parquet(path).select(F.col("_metadata.file_path").alias("p"))
-    keys = {
-        c: F.regexp_extract("p", f"/{c}=([^/]+)/", 1).cast("int").alias(c)
-        for c in schema.PARTITION_COLUMNS
-    }
-    return files.groupBy(*keys.values()).agg(F.count(F.lit(1)).alias("rows"))
+def partition_layout(spark: SparkSession, path: str, folders: Sequence[str] = tuple(schema.PARTITION_COLUMNS)) -> DataFrame:
+    """Rows per partition folder of a written lake, with the keys read back from the path.
+
+    ``folders`` are the names that the folders carry for year, month and day. Rows are counted per file,
+    and only the files' paths are parsed.
+    """
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    keys = [
+        F.regexp_extract("file", f"/{folder}=([^/]+)/", 1).cast("int").alias(name)
+        for folder, name in zip(folders, schema.PARTITION_COLUMNS)
+    ]
+    return files.groupBy(*keys).agg(F.sum("rows").alias("rows"))
