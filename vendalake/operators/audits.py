@@ -250,44 +250,46 @@ def lake_source_reconciliation(dated_silver: DataFrame, lake: DataFrame) -> Data
     ).orderBy("sale_date")
 
 
-def price_list_deviation(silver: DataFrame, products: DataFrame, tolerance: float = 0.10) -> DataFrame:
+def price_list_deviation(silver: DataFrame, products: DataFrame, tolerance: str = "0.10") -> DataFrame:
     """Per product of the master: sales priced away from the list price.
 
     A sale deviates when its unit price differs from the product's list price by more than
-    ``tolerance`` of the list price. Sales are reduced per product before the join.
+    ``tolerance`` of the list price, in exact decimals. Sales are reduced to one row per product
+    and price before the join, so a product with very many sales joins as a few rows.
     Output: product_id, list_price, priced_sales (sales with a unit price), deviating_sales,
-    min_unit_price, max_unit_price and deviating_share (a double; NULL without priced sales).
+    min_unit_price, max_unit_price and deviating_share (a double). A product without priced sales
+    has counts of 0 and NULL in the last three.
     """
-    master = products.select("product_id", "list_price")
-    priced = silver.where(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
-    joined = priced.join(master, "product_id")
-    off = F.abs(F.col("unit_price") - F.col("list_price")) > F.col("list_price") * F.lit(tolerance)
-    stats = joined.groupBy("product_id", "list_price").agg(
-        F.count(F.lit(1)).alias("priced_sales"),
-        F.count(F.when(off, True)).alias("deviating_sales"),
+    prices = (
+        silver.where(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
+        .groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = products.select("product_id", "list_price").join(prices, "product_id", "left")
+    off = F.abs(F.col("unit_price") - F.col("list_price")) > F.col("list_price") * F.lit(tolerance).cast("decimal(6,4)")
+    return joined.groupBy("product_id", "list_price").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("priced_sales"),
+        F.coalesce(F.sum(F.when(off, F.col("n"))), F.lit(0)).cast("bigint").alias("deviating_sales"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
-    )
-    return stats.withColumn(
-        "deviating_share", F.col("deviating_sales").cast("double") / F.col("priced_sales").cast("double")
-    )
+    ).withColumn("deviating_share", F.try_divide(F.col("deviating_sales").cast("double"), F.col("priced_sales").cast("double")))
 
 
 def seller_region_mismatch(silver: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per seller with a home region: sales booked in another region (text compared after
-    trimming and case folding, so ``SUL `` counts as ``Sul``), and their revenue.
+    """Per seller with a home region: sales booked in another region (text compared
+    without regard to case and to white space at its ends, so ``SUL\\t`` counts as ``Sul``), and their revenue.
 
     Output: seller_id, home_region, sales (with a region), outside_sales, outside_revenue
     (NULL when no amount), outside_share (double).
     """
+    plain = lambda region: F.lower(F.regexp_replace(region, r"(?U)^\s+|\s+$", ""))
     master = sellers.where(F.col("home_region").isNotNull()).select("seller_id", "home_region")
     per_region = (
         silver.where(F.col("seller_id").isNotNull() & F.col("region").isNotNull())
-        .groupBy("seller_id", F.lower(F.trim("region")).alias("region_key"))
+        .groupBy("seller_id", plain("region").alias("region_key"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
     )
     joined = per_region.join(master, "seller_id")
-    outside = F.col("region_key") != F.lower(F.col("home_region"))
+    outside = F.col("region_key") != plain("home_region")
     return joined.groupBy("seller_id", "home_region").agg(
         F.sum("n").cast("bigint").alias("sales"),
         F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint").alias("outside_sales"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendalake import schema
@@ -43,6 +43,26 @@ def latest_sale_state(changes: DataFrame) -> DataFrame:
     )
 
 
+def sale_version_history(changes: DataFrame) -> DataFrame:
+    """Every version of each sale with the time it was valid: from its event to the sale's next one.
+
+    An event delivered twice counts once. A delete has no row; it ends the version before it. The
+    version that still holds has ``valid_to`` NULL.
+    """
+    events = normalize_ops(changes).dropDuplicates(["change_id"])
+    in_order = Window.partitionBy("sale_id").orderBy("changed_at", "change_id")
+    is_version = F.col("op").isin(*UPSERT_OPS)
+    return (
+        events.withColumn("valid_to", F.lead("changed_at").over(in_order))
+        .withColumn("version", F.count_if(is_version).over(in_order).cast("int"))
+        .where(is_version)
+        .select(
+            "change_id", "sale_id", "version", strict_iso_date("sale_date").alias("sale_date"), *schema.SALE_COLUMNS[2:],
+            F.col("changed_at").alias("valid_from"), "valid_to",
+        )
+    )
+
+
 def orphan_change_events(changes: DataFrame, lake: DataFrame) -> DataFrame:
     """Events that do not fit the lake: updates or deletes of sales it does not hold
     ('missing_sale') and inserts of sales it already holds ('existing_sale')."""

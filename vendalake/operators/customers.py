@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendalake.functions.money import ratio_money, sum_money, zero_money
-
+from vendalake.session import shared_folder
 
 
 def customer_monthly_activity(dated_silver: DataFrame) -> DataFrame:
@@ -83,12 +86,12 @@ def new_vs_returning_customers(dated_silver: DataFrame) -> DataFrame:
 def customer_rfm(dated_silver: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
     """Recency (days since last purchase), frequency and monetary value per customer.
 
-    ``as_of`` defaults to the day after the latest sale date, computed as a scalar subquery.
-    Sales after ``as_of`` are left out.
+    ``as_of`` defaults to the day after the latest sale date, of sales without a customer
+    too, computed as a scalar subquery. Sales after ``as_of`` are left out.
     """
     rows = dated_silver.where(F.col("customer_id").isNotNull())
     if as_of is None:
-        ref = rows.agg(F.date_add(F.max("sale_date"), 1)).scalar()
+        ref = dated_silver.agg(F.date_add(F.max("sale_date"), 1)).scalar()
     else:
         ref = F.lit(as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(as_of))
     return (
@@ -107,3 +110,76 @@ def customer_rfm(dated_silver: DataFrame, as_of: _dt.date | str | None = None) -
             "monetary",
         )
     )
+
+
+def customer_cohort_retention(dated_silver: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase: how many buy in each later month, and for how much.
+
+    ``months_since`` counts calendar months from the cohort's month; ``retention`` is the share
+    of the cohort that bought in that month. Sales are reduced to one row per customer and month first.
+    """
+    month = F.col("sale_year") * 12 + F.col("sale_month") - 1
+    months = (
+        dated_silver.where("customer_id IS NOT NULL").groupBy("customer_id", month.alias("month"))
+        .agg(sum_money("amount").alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    active = months.groupBy("cohort", (F.col("month") - F.col("cohort")).cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.coalesce(sum_money("revenue"), zero_money()).alias("revenue")
+    )
+    # Every member of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"), (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue",
+    )
+
+
+def products_bought_together(silver: DataFrame) -> DataFrame:
+    """Pairs of products in one basket: what a customer bought on one day.
+
+    ``baskets`` counts the baskets with both, ``lift`` how much more often that is than chance.
+    """
+    shared_folder(silver.sparkSession)
+    basket = ["customer_id", "sale_date"]
+    bought = silver.select(*basket, "product_id").dropna().distinct().checkpoint()
+    product = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
+    a, b = (product.select(F.col("product_id").alias(f"product_{x}"), F.col("held").alias(f"baskets_{x}")) for x in "ab")
+    pairs = (
+        bought.withColumnRenamed("product_id", "product_a").join(bought.withColumnRenamed("product_id", "product_b"), basket)
+        .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    total = bought.select(*basket).distinct().agg(F.count(F.lit(1))).scalar().cast("double")
+    lift = F.col("baskets") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift")
+    )
+
+
+def customer_segments(rfm: DataFrame, k: int = 5) -> DataFrame:
+    """Customers in at most ``k`` segments of similar recency, frequency and spending, by k-means.
+
+    Takes the rows of ``customer_rfm``. Each value counts by its distance from the mean in standard
+    deviations. Segment 1 has the highest mean spending. Fewer different customers than ``k``
+    give as many segments.
+    """
+    shared_folder(rfm.sparkSession)
+    values = ["recency_days", "frequency", "monetary"]
+    rows = rfm.select("customer_id", *values).checkpoint()
+    if rows.isEmpty():
+        return rows.withColumn("segment", F.lit(1))
+    points = rows.select("customer_id", *(F.col(value).cast("double").alias(value) for value in values))
+    steps = Pipeline(stages=[
+        VectorAssembler(inputCols=values, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+        KMeans(k=max(k, 2), seed=7, maxIter=200, tol=0.0, predictionCol="cluster"),
+    ])
+    if k < 2:
+        return rows.withColumn("segment", F.lit(1))
+    found = steps.fit(points).transform(points).select("customer_id", "cluster").checkpoint()
+    placed = rows.join(found, "customer_id")
+    # One row for each segment.
+    order = Window.orderBy(F.col("spent").desc(), "cluster")
+    names = placed.groupBy("cluster").agg(F.avg("monetary").alias("spent")).select("cluster", F.row_number().over(order).alias("segment"))
+    return placed.join(F.broadcast(names), "cluster").select("customer_id", *values, "segment")

@@ -8,6 +8,7 @@ the k rows that remain. Ties are broken by ascending key, so results are repeata
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from vendalake.functions.dates import year_month_label
 from vendalake.functions.money import sum_money
 from vendalake.operators.ordering import ordered_positions
+from vendalake.session import shared_folder
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -66,8 +68,8 @@ def top_sellers(silver: DataFrame, k: int) -> DataFrame:
 def top_customers(silver: DataFrame, customers: DataFrame, k: int) -> DataFrame:
     """The k customers who spent the most, with their names from the master.
 
-    Only the k winners are joined to the (large) customer master; they are broadcast,
-    since their number is bounded by k.
+    The master is joined to the broadcast winners, k rows, and then the winners to the names
+    found, so that the master itself is never shuffled.
     """
     totals = (
         silver.where(F.col("customer_id").isNotNull())
@@ -76,10 +78,11 @@ def top_customers(silver: DataFrame, customers: DataFrame, k: int) -> DataFrame:
         .where(F.col("revenue").isNotNull())
     )
     ranked = top_k(totals, k, [F.col("revenue").desc(), F.col("customer_id")])
-    names = customers.select("customer_id", "customer_name")
-    return (
-        names.join(F.broadcast(ranked), "customer_id", "right")
-        .select("position", "customer_id", "customer_name", "revenue", "sale_count")
+    shared_folder(silver.sparkSession)
+    ranked = ranked.checkpoint()
+    names = customers.select("customer_id", "customer_name").join(F.broadcast(ranked.select("customer_id")), "customer_id")
+    return ranked.join(F.broadcast(names), "customer_id", "left").select(
+        "position", "customer_id", "customer_name", "revenue", "sale_count"
     )
 
 
@@ -90,11 +93,13 @@ def product_abc_classes(silver: DataFrame, a_share: float = 0.80, b_share: float
     product id. The running sum is computed range by range (see ``ordered_positions``), so
     no task holds the whole catalogue.
     """
+    shared_folder(silver.sparkSession)
     totals = (
         silver.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(sum_money("amount").alias("revenue"))
         .where(F.col("revenue") > 0)
+        .checkpoint()
     )
     numbered = ordered_positions(totals, [F.col("revenue").desc(), F.col("product_id")], running="revenue")
     total = totals.agg(F.sum("revenue")).scalar()
@@ -126,57 +131,33 @@ def sales_dashboard(silver: DataFrame) -> DataFrame:
     best_month, best_product, best_seller, best_region and worst_region, plus one
     record_quarter row per region. Groups with a NULL key or NULL revenue are left out;
     ties go to the earlier month, the smaller id, the region first in code-point order and
-    the earliest quarter.
+    the earliest quarter. All totals come from one pass over silver.
     """
-    dated = silver.where(F.col("sale_date").isNotNull()).withColumns(
-        {"sale_year": F.year("sale_date").cast("int"), "sale_month": F.month("sale_date").cast("int")}
-    )
+    shared_folder(silver.sparkSession)
     rev = F.col("revenue")
-
-    def totals(df: DataFrame, *keys: Column | str) -> DataFrame:
-        grouped = df.groupBy(*keys).agg(sum_money("amount").alias("revenue"))
-        names = [k if isinstance(k, str) else None for k in keys]
-        cond = rev.isNotNull()
-        for name in names:
-            if name is not None:
-                cond = cond & F.col(name).isNotNull()
-        return grouped.where(cond)
-
-    months = totals(dated, "sale_year", "sale_month")
-    products = totals(silver, "product_id")
-    sellers = totals(silver, "seller_id")
-    regions = totals(silver, "region")
-    quarters = totals(
-        dated, "region", "sale_year", F.quarter("sale_date").cast("int").alias("quarter")
-    )
-
-    record = F.row_number().over(
-        Window.partitionBy("region").orderBy(rev.desc(), "sale_year", "quarter")
-    )
-    record_quarters = (
-        quarters.withColumn("_n", record)
-        .where(F.col("_n") == 1)
-        .select(
-            F.lit("record_quarter").alias("metric"),
-            F.concat(
-                F.col("region"), F.lit(" "), F.col("sale_year").cast("string"),
-                F.lit("-Q"), F.col("quarter").cast("string"),
-            ).alias("label"),
-            "revenue",
-        )
+    keys = ["product_id", "seller_id", "region", "sale_year", "sale_month", "quarter"]
+    sets = {"month": ["sale_year", "sale_month"], "product": ["product_id"], "seller": ["seller_id"], "region": ["region"], "quarter": ["region", "sale_year", "quarter"]}
+    parts = silver.select(
+        "product_id", "seller_id", "region", "amount", F.year("sale_date").alias("sale_year"),
+        F.month("sale_date").alias("sale_month"), F.quarter("sale_date").alias("quarter"),
     )
-    parts = [
-        _best(months, "best_month", year_month_label("sale_year", "sale_month"),
-              [rev.desc(), F.col("sale_year"), F.col("sale_month")]),
-        _best(products, "best_product", F.col("product_id").cast("string"),
-              [rev.desc(), F.col("product_id")]),
-        _best(sellers, "best_seller", F.col("seller_id").cast("string"),
-              [rev.desc(), F.col("seller_id")]),
-        _best(regions, "best_region", F.col("region"), [rev.desc(), F.col("region")]),
-        _best(regions, "worst_region", F.col("region"), [rev.asc(), F.col("region")]),
-        record_quarters,
+    grouped = parts.groupingSets([[F.col(c) for c in own] for own in sets.values()], *keys)
+    totals = grouped.agg(F.grouping_id(*keys).alias("set"), sum_money("amount").alias("revenue")).where(rev.isNotNull()).checkpoint()
+
+    def of(name: str) -> DataFrame:
+        """The totals of one grouping set; its bits are set for the keys it leaves out."""
+        own = sets[name]
+        set_id = sum(1 << len(keys) - 1 - i for i, key in enumerate(keys) if key not in own)
+        return totals.where(F.col("set") == set_id).dropna(subset=own)
+
+    quarter_label = F.concat("region", F.lit(" "), F.col("sale_year").cast("string"), F.lit("-Q"), F.col("quarter").cast("string"))
+    record = F.row_number().over(Window.partitionBy("region").orderBy(rev.desc(), "sale_year", "quarter"))
+    figures = [
+        _best(of("month"), "best_month", year_month_label("sale_year", "sale_month"), [rev.desc(), F.col("sale_year"), F.col("sale_month")]),
+        _best(of("product"), "best_product", F.col("product_id").cast("string"), [rev.desc(), F.col("product_id")]),
+        _best(of("seller"), "best_seller", F.col("seller_id").cast("string"), [rev.desc(), F.col("seller_id")]),
+        _best(of("region"), "best_region", F.col("region"), [rev.desc(), F.col("region")]),
+        _best(of("region"), "worst_region", F.col("region"), [rev.asc(), F.col("region")]),
+        of("quarter").withColumn("n", record).where("n = 1").select(F.lit("record_quarter").alias("metric"), quarter_label.alias("label"), "revenue"),
     ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, figures)

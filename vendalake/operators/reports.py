@@ -90,20 +90,16 @@ def monthly_sales(rows: DataFrame, year: str = "sale_year", month: str = "sale_m
     )
 
 
-# The monthly report as Spark SQL over a named table: a CTE narrows the table to the four
-# columns it needs, then groups and orders by the integer year and month.
+# The monthly report for SQL users, with the same money rules: exact sums, and a ticket per
+# unit that is NULL in a month without units.
 MONTHLY_SALES_SPARK_SQL = """
-WITH narrowed AS (
-  SELECT sale_year, sale_month, amount, quantity FROM IDENTIFIER(:table_name)
-)
-SELECT concat(CAST(sale_year AS STRING), '-', CAST(sale_month AS STRING)) AS year_month,
-       try_cast(sum(amount) AS DECIMAL(20,2)) AS revenue,
-       CAST(sum(quantity) AS BIGINT) AS units,
-       try_cast(round(try_divide(try_cast(sum(amount) AS DECIMAL(20,2)),
-                                 try_cast(sum(quantity) AS DECIMAL(20,0))), 2) AS DECIMAL(20,2)) AS avg_ticket
-FROM narrowed
+SELECT sale_year || '-' || sale_month AS year_month,
+       try_cast(sum(amount) AS DECIMAL(20, 2)) AS revenue,
+       sum(quantity) AS units,
+       try_cast(round(try_divide(revenue, CAST(units AS DECIMAL(20, 0))), 2) AS DECIMAL(20, 2)) AS avg_ticket
+FROM IDENTIFIER(:table_name)
 GROUP BY sale_year, sale_month
-ORDER BY sale_year DESC, sale_month DESC
+ORDER BY make_date(sale_year, sale_month, 1) DESC
 """
 
 

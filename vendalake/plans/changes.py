@@ -23,6 +23,22 @@ LATEST_SALE_STATE_SQL = (
 )
 
 
+def sale_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each sale in the change feed, with the time span in which it was valid."""
+    return changes.sale_version_history(read_changes(spark, source_dir))
+
+
+SALE_VERSION_HISTORY_SQL = (
+    "SELECT change_id, sale_id, CAST(version AS INTEGER) AS version, "
+    "CASE WHEN length(sale_date) = 10 AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND substr(sale_date, 1, 4) <> '0000' THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS sale_date, "
+    "product_id, customer_id, quantity, unit_price, amount, seller_id, region, changed_at AS valid_from, valid_to FROM ("
+    "SELECT *, lead(changed_at) OVER w AS valid_to, sum(CASE WHEN upper(op) = 'D' THEN 0 ELSE 1 END) OVER w AS version "
+    "FROM (SELECT DISTINCT * FROM legacy_sale_changes) e WINDOW w AS (PARTITION BY sale_id ORDER BY changed_at, change_id)"
+    ") t WHERE upper(op) <> 'D'"
+)
+
+
 def orphan_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates or deletes of sales the lake lacks, and inserts of sales it already holds."""
     return changes.orphan_change_events(read_changes(spark, source_dir), read_lake_rows(spark, source_dir))

@@ -70,7 +70,7 @@ def customer_rfm(
 
 CUSTOMER_RFM_SQL = (
     WITH_SILVER
-    + ", ref AS (SELECT max(sale_date) + 1 AS r FROM dated WHERE customer_id IS NOT NULL)\n"
+    + ", ref AS (SELECT max(sale_date) + 1 AS r FROM dated)\n"
     "SELECT customer_id, max(sale_date) AS last_purchase, "
     "CAST(datediff('day', max(sale_date), (SELECT r FROM ref)) AS INTEGER) AS recency_days, "
     "count(*) AS frequency, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS monetary "
@@ -91,3 +91,41 @@ TOP_CUSTOMERS_SQL = (
     "WHERE customer_id IS NOT NULL GROUP BY customer_id) a WHERE revenue IS NOT NULL) t "
     f"LEFT JOIN customer_master c ON t.customer_id = c.customer_id WHERE position <= {TOP_K}"
 )
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first-purchase month and months since: active customers, retention and revenue."""
+    return customers.customer_cohort_retention(cleaning.dated(_silver(spark, source_dir)))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = (
+    WITH_SILVER
+    + ", sales AS (SELECT *, min(date_trunc('month', sale_date)) OVER (PARTITION BY customer_id) AS cohort FROM dated WHERE customer_id IS NOT NULL),\n"
+    "sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM sales GROUP BY cohort)\n"
+    "SELECT CAST(year(cohort) AS INTEGER) AS cohort_year, CAST(month(cohort) AS INTEGER) AS cohort_month, "
+    "CAST(datediff('month', cohort, sale_date) AS INTEGER) AS months_since, cohort_size, count(DISTINCT customer_id) AS active_customers, "
+    "CAST(count(DISTINCT customer_id) AS DOUBLE) / cohort_size AS retention, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS revenue "
+    "FROM sales JOIN sizes USING (cohort) GROUP BY cohort, months_since, cohort_size"
+)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that the same customer buys on the same day, and how much more often than chance."""
+    return customers.products_bought_together(_silver(spark, source_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    WITH_SILVER
+    + ", bought AS (SELECT DISTINCT customer_id, sale_date, product_id FROM dated WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),\n"
+    "held AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),\n"
+    "pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets FROM bought a "
+    "JOIN bought b USING (customer_id, sale_date) WHERE a.product_id < b.product_id GROUP BY ALL)\n"
+    "SELECT product_a, product_b, baskets, a.n AS baskets_a, b.n AS baskets_b, baskets "
+    "* (SELECT CAST(count(*) AS DOUBLE) FROM (SELECT DISTINCT customer_id, sale_date FROM bought)) / (CAST(a.n AS DOUBLE) * b.n) AS lift "
+    "FROM pairs JOIN held a ON product_a = a.product_id JOIN held b ON product_b = b.product_id"
+)
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Customers grouped into k segments of similar recency, frequency and spending."""
+    return customers.customer_segments(customer_rfm(spark, source_dir), k)

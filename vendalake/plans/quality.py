@@ -210,14 +210,15 @@ def price_list_deviation(spark: SparkSession, source_dir: str, tolerance: float
     return audits.price_list_deviation(_silver(spark, source_dir), read_products(spark, source_dir), tolerance)
 
 
+_DEVIATES = "abs(s.unit_price - p.list_price) > p.list_price * 0.10"
+
 PRICE_LIST_DEVIATION_SQL = (
     WITH_SILVER
-    + "SELECT s.product_id, p.list_price, count(*) AS priced_sales, "
-    "count(*) FILTER (WHERE abs(s.unit_price - p.list_price) > p.list_price * 0.10) AS deviating_sales, "
+    + "SELECT p.product_id, p.list_price, count(s.unit_price) AS priced_sales, "
+    f"count(*) FILTER (WHERE {_DEVIATES}) AS deviating_sales, "
     "min(s.unit_price) AS min_unit_price, max(s.unit_price) AS max_unit_price, "
-    "CAST(count(*) FILTER (WHERE abs(s.unit_price - p.list_price) > p.list_price * 0.10) AS DOUBLE) / count(*) AS deviating_share "
-    "FROM silver s JOIN product_master p ON s.product_id = p.product_id "
-    "WHERE s.unit_price IS NOT NULL GROUP BY s.product_id, p.list_price"
+    f"CAST(count(*) FILTER (WHERE {_DEVIATES}) AS DOUBLE) / nullif(count(s.unit_price), 0) AS deviating_share "
+    "FROM product_master p LEFT JOIN silver s ON s.product_id = p.product_id GROUP BY p.product_id, p.list_price"
 )
 
 
@@ -229,9 +230,9 @@ def seller_region_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 SELLER_REGION_MISMATCH_SQL = (
     WITH_SILVER
     + "SELECT s.seller_id, m.home_region, count(*) AS sales, "
-    "count(*) FILTER (WHERE lower(trim(s.region)) <> lower(m.home_region)) AS outside_sales, "
-    "CAST(sum(s.amount) FILTER (WHERE lower(trim(s.region)) <> lower(m.home_region)) AS DECIMAL(20,2)) AS outside_revenue, "
-    "CAST(count(*) FILTER (WHERE lower(trim(s.region)) <> lower(m.home_region)) AS DOUBLE) / count(*) AS outside_share "
+    "count(*) FILTER (WHERE lower(trim(s.region, e' \\t\\n\\r')) <> lower(m.home_region)) AS outside_sales, "
+    "CAST(sum(s.amount) FILTER (WHERE lower(trim(s.region, e' \\t\\n\\r')) <> lower(m.home_region)) AS DECIMAL(20,2)) AS outside_revenue, "
+    "CAST(count(*) FILTER (WHERE lower(trim(s.region, e' \\t\\n\\r')) <> lower(m.home_region)) AS DOUBLE) / count(*) AS outside_share "
     "FROM silver s JOIN seller_master m ON s.seller_id = m.seller_id "
     "WHERE s.region IS NOT NULL AND m.home_region IS NOT NULL GROUP BY s.seller_id, m.home_region"
 )
