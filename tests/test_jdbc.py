@@ -24,3 +24,25 @@ def test_partition_column_needs_bounds():
 def test_write_options_batch_size():
     opts = jdbc.write_options("jdbc:x", "t", 10, truncate="true")
     assert opts == {"url": "jdbc:x", "dbtable": "t", "batchsize": "10", "truncate": "true"}
+
+
+def test_bounds_are_looked_up_by_the_database():
+    """The scan's options, with the bounds query answered by hand."""
+    seen = []
+
+    class Reader:
+        read = property(lambda self: self)
+        low, high = 5, 905
+
+        def format(self, kind):
+            return self
+
+        def options(self, **options):
+            seen.append(options)
+            return self
+
+        load = first = lambda self: self
+
+    jdbc.parallel_scan(Reader(), "jdbc:x", "sales", num_partitions=4, driver="d")
+    assert seen[0]["dbtable"] == "(SELECT min(sale_id) AS low, max(sale_id) AS high FROM sales) ends"
+    assert (seen[1]["lowerBound"], seen[1]["upperBound"], seen[1]["numPartitions"], seen[1]["driver"]) == ("5", "905", "4", "d")

@@ -49,6 +49,26 @@ def read_options(
     return options
 
 
+def range_bounds(spark: SparkSession, url: str, table: str, column: str, **options) -> dict[str, int]:
+    """The least and greatest value of a numeric column, found by the database itself.
+
+    They bound the ranges of a parallel read. An empty table, or one with NULLs only, gives 0 and 0.
+    """
+    ends = f"(SELECT min({column}) AS low, max({column}) AS high FROM {table}) ends"
+    row = spark.read.format("jdbc").options(**read_options(url, ends, **options)).load().first()
+    return {"lower_bound": int(row.low or 0), "upper_bound": int(row.high or 0)}
+
+
+def parallel_scan(
+    spark: SparkSession, url: str, table: str, column: str = "sale_id", num_partitions: int = 16, custom_schema: str | None = None, **options
+) -> DataFrame:
+    """Read a whole table in ``num_partitions`` ranges of a numeric ``column``, whose bounds are looked up first."""
+    bounds = range_bounds(spark, url, table, column, **options)
+    return jdbc_scan(
+        spark, url, table, partition_column=column, num_partitions=num_partitions, custom_schema=custom_schema, **bounds, **options
+    )
+
+
 def jdbc_scan(spark: SparkSession, url: str, table: str, **options) -> DataFrame:
     """Read a whole relational table (optionally as parallel range reads)."""
     return spark.read.format("jdbc").options(**read_options(url, table, **options)).load()
