@@ -25,10 +25,9 @@ def block_masks(radius: int) -> list[int]:
 
 
 def block_keys(fingerprint: Column, radius: int) -> Column:
-    """The keys under which the block tables hold a fingerprint: array of (block, bits)."""
+    """The keys under which the block tables hold a fingerprint, hashed with the table's number: array of long."""
     return F.array(*(
-        F.struct(F.lit(i).alias("block"), fingerprint.bitwiseAND(F.lit(mask)).alias("bits"))
-        for i, mask in enumerate(block_masks(radius))
+        F.xxhash64(F.lit(table), fingerprint.bitwiseAND(F.lit(mask))) for table, mask in enumerate(block_masks(radius))
     ))
 
 
@@ -55,15 +54,39 @@ def by_group(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("group", F.xxhash64(*keys)).repartition("group").sortWithinPartitions("group")
 
 
-def groups(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The runs of equal ``group`` in frames that follow each other; a run may cross frames."""
+def whole_groups(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames that end where a run of equal ``group`` does."""
     rest = None
     for frame in frames:
         frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
         group = frame["group"].to_numpy()
-        starts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1)]
-        for start, end in zip(starts, starts[1:]):
-            yield frame.iloc[start:end]
-        rest = frame.iloc[starts[-1]:]
+        changes = np.flatnonzero(group[1:] != group[:-1]) + 1
+        last = changes[-1] if len(changes) else 0
+        if last:
+            yield frame.iloc[:last]
+        rest = frame.iloc[last:]
     if rest is not None and len(rest):
         yield rest
+
+
+def groups(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One frame for each run of equal ``group``."""
+    for frame in whole_groups(frames):
+        group = frame["group"].to_numpy()
+        cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1), len(group)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield frame.iloc[start:end]
+
+
+def close_in_groups(group: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs in one ``group`` (equal values side by side) at most ``radius`` bits apart.
+
+    All groups are compared at once: each row with the next, then with the one after that, and so on.
+    """
+    left = np.arange(len(group) - 1)
+    step = 1
+    while len(left := left[group[left] == group[left + step]]):
+        near = np.bitwise_count(prints[left] ^ prints[left + step]) <= radius
+        yield left[near], left[near] + step
+        step += 1
+        left = left[left + step < len(group)]

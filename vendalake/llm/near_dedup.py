@@ -110,8 +110,8 @@ def tile_links(radius: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataF
 
 def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """``prints`` (fingerprint, node: long; distinct) to (node, component) for linked nodes."""
-    shared = prints.withColumn("key", F.explode(block_keys(F.col("fingerprint"), radius))).select("fingerprint", "node", "key.*")
-    dealt = by_group(tiles(shared, ["block", "bits"], "fingerprint"), ["block", "bits", "tile"])
+    shared = prints.withColumn("key", F.explode(block_keys(F.col("fingerprint"), radius))).select("fingerprint", "node", "key")
+    dealt = by_group(tiles(shared, ["key"], "fingerprint"), ["key", "tile"])
     found = dealt.select("group", "fingerprint", "node").mapInPandas(partial(tile_links, radius), "a long, b long")
     return connected_components(found)
 
