@@ -70,6 +70,18 @@ def test_lake_ingest_replaces_and_quarantines(spark):
     assert {r.processed_on for r in lake_rows} == {on}
 
 
+def test_a_sale_is_never_in_lake_and_quarantine(spark):
+    """Pulls made up for the test: the earliest one decides, and it arrives last."""
+    late, early = dt.datetime(2024, 2, 1), dt.datetime(2024, 1, 1)
+    good = lambda i, at: (i, "2023-01-01", 101, 1, 1, "1.00", "1.00", 1, "Sul", at)
+    bad = lambda i, at: (i, "01/01/2023", 101, 1, 1, "1.00", "1.00", 1, "Sul", at)
+    src = _stream_source(spark, [[bad(1, late), good(2, late)], [good(1, early), bad(2, early)]])
+    folder = job_folder(spark, "ingest-quarantine")
+    stored = jobs.stream_lake_ingest(spark, src, on=dt.date(2024, 6, 30), folder=folder, max_files_per_trigger=1)
+    assert [r.sale_id for r in stored.collect()] == [1]
+    assert [(r.sale_id, r.raw_sale_date, r.reasons) for r in jobs.quarantined_sales(spark, folder).collect()] == [(2, "01/01/2023", ["null_sale_date"])]
+
+
 def test_change_upsert_matches_batch_merge(spark):
     t = dt.datetime
     lake_rows = [

@@ -173,6 +173,19 @@ def _run_date(spark: SparkSession, on: _dt.date | str | None) -> _dt.date:
     return on if isinstance(on, _dt.date) else _dt.date.fromisoformat(on)
 
 
+#: A quarantined sale: its whole row as it would have been loaded, its raw date text and the rules it breaks.
+QUARANTINE_DDL = f"{schema.LAKE_DDL}, extracted_at TIMESTAMP_NTZ, raw_sale_date STRING, reasons ARRAY<STRING>"
+
+
+def quarantined_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that an ingest job under ``folder`` holds in quarantine now.
+
+    Each batch records a version of every sale it touched, so that a sale that was loaded later is
+    no longer among them.
+    """
+    return latest_versions(spark, f"{folder}/quarantine", QUARANTINE_DDL, "sale_id").where(F.size("reasons") > 0)
+
+
 def lake_ingest_job(
     spark: SparkSession,
     source_dir: str,
@@ -184,19 +197,23 @@ def lake_ingest_job(
 
     When a better pull of a sale arrives, the sale's lake row is replaced (only its day
     partitions are rewritten); a survivor that breaks the contract is removed from the lake
-    and quarantined with its reasons. The job's result is the lake table's rows.
+    and quarantined with its reasons (see :func:`quarantined_sales`). The job's result is the lake table's rows.
     """
     folder = folder or job_folder(spark, "stream_lake_ingest")
     on = _run_date(spark, on)
     table, index_path = open_stream_lake(spark, folder, "stream_lake_ingest")
     quarantine_path = f"{folder}/quarantine"
+    _empty_versions(spark, quarantine_path, QUARANTINE_DDL)
     stream = extract_stream(spark, stream_path(source_dir, "legacy_sales"), max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaning.to_lake_rows(batch, on).withColumn("reasons", schema.broken_rules()).persist()
+        rows = cleaning.stamp_load_columns(batch, on).withColumn("reasons", schema.broken_rules()).persist()
         try:
-            write_version(rows.where(F.size("reasons") > 0), quarantine_path, batch_id)
-            accepted = rows.where(F.size("reasons") == 0).drop("reasons")
+            # Of a loadable sale the quarantine gets the id only, which ends an earlier stay there.
+            refused = F.size("reasons") > 0
+            details = [F.when(refused, F.col(c)).alias(c) for c in rows.columns if c not in ("sale_id", "reasons")]
+            write_version(rows.select("sale_id", *details, "reasons"), quarantine_path, batch_id)
+            accepted = rows.where(~refused).select(*schema.LAKE_COLUMNS)
             rewrite_sales(spark, table, rows.select("sale_id"), accepted, index_path)
         finally:
             rows.unpersist()

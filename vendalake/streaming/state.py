@@ -2,8 +2,8 @@
 
 A streaming aggregation ``groupBy(key).agg(min(struct(order..., payload...)))`` keeps, in
 Spark's checkpointed state store, the winning row of every key. In update mode each
-micro-batch emits only the keys whose winner changed, so a sink sees each improvement
-once. The state holds one row per key and never shrinks: a better copy of any key may
+micro-batch emits every key it has rows for, with the key's winner so far; sinks therefore
+replace what they hold of a key. The state holds one row per key and never shrinks: a better copy of any key may
 still arrive, so no watermark can retire it.
 """
 
