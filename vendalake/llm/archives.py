@@ -190,7 +190,8 @@ def convert_arc(
         "record_id", "type", "payload_digest", "payload_bytes", rank.alias("rank")
     ).checkpoint()
     total = heads.agg(F.sum("payload_bytes")).first()[0] or 0
-    files = max(1, math.ceil(total / file_bytes))
+    # With fewer parts than Spark's own number it would shuffle the payloads once more for the join.
+    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / file_bytes))
     same = heads.where((F.col("payload_bytes") >= revisit_bytes) & (F.col("type") != "warcinfo"))
     firsts = same.groupBy("payload_digest").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("copies"))
     firsts = firsts.where("copies > 1").select("payload_digest", F.col("first.record_id").alias("refers_to")).checkpoint()
