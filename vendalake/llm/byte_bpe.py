@@ -9,10 +9,12 @@ bytes and strings these together in order.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 
 import duckdb
 import numpy as np
@@ -22,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendalake.llm.frames import slices
 from vendalake.llm.word_tokens import WordCache
 from vendalake.sources.tables import read_table
 
@@ -32,8 +35,11 @@ WORD_START = re.compile(r" (?=\S)")
 LONE_SPACE = re.compile(r" (?:\s|$)")
 #: The query takes a step for each merge in a piece; longer pieces, in bytes, are merged with a heap.
 LONG_PIECE = 256
-#: Ids decoded at once.
-IDS_AT_ONCE = 1 << 20
+#: Texts encoded and decoded at once.
+TEXTS_AT_ONCE = 1000
+#: Pieces that one query merges, and ids that one decodes; both bound the query's memory.
+PIECES_AT_ONCE = 80_000
+IDS_AT_ONCE = 1 << 18
 
 ENCODE_SQL = """
 WITH RECURSIVE state(step, word, pos, token) AS (
@@ -84,7 +90,7 @@ class ByteBpe(WordCache):
             for token, rank in self.ranks.items() for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks
         ]
         self.letters = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self.tables = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.tables = duckdb.connect(config={"threads": 1, "memory_limit": "256MB", "temp_directory": ""})
         merges = pa.table(dict(zip(("a", "b", "merged"), np.array(splits, np.int32).T)))
         vocabulary = pa.table({"id": np.array([*self.ranks.values()], np.int32), "bytes": [token.hex() for token in self.ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
@@ -92,12 +98,17 @@ class ByteBpe(WordCache):
             self.tables.execute(f"CREATE TABLE {name} AS FROM given")
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        pieces = {word: PIECES.findall(word) for word in words}
-        distinct = list(set().union(*pieces.values()))
+        # Most words are letters only, after one space at most, and so are one piece.
+        pieces = {word: [word] if word.removeprefix(" ").isalpha() else PIECES.findall(word) for word in words}
+        distinct = set().union(*pieces.values())
+        ids = {piece: self.recent[piece] for piece in distinct & self.recent.keys()}  # seen as words of their own
+        distinct = list(distinct - ids.keys())
         raw = [piece.encode() for piece in distinct]
         short = [i for i, piece in enumerate(raw) if len(piece) <= LONG_PIECE]
-        ids = {distinct[i]: self._merge_long(raw[i]) for i in range(len(raw)) if len(raw[i]) > LONG_PIECE}
-        ids.update(zip((distinct[i] for i in short), self._merge([raw[i] for i in short])))
+        ids |= {distinct[i]: self._merge_long(raw[i]) for i in range(len(raw)) if len(raw[i]) > LONG_PIECE}
+        for first in range(0, len(short), PIECES_AT_ONCE):
+            some = short[first : first + PIECES_AT_ONCE]
+            ids.update(zip((distinct[i] for i in some), self._merge([raw[i] for i in some])))
         return {word: b"".join(map(ids.__getitem__, own)) for word, own in pieces.items()}
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
@@ -179,17 +190,28 @@ def decode(ids: Column, path: str) -> Column:
     return texts(F.coalesce(ids, F.lit(b"")))
 
 
+def there_and_back(path: str, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts (doc_id, text) encoded and decoded again by one worker, with digests of both."""
+    bpe = loaded(path)
+    for rows in slices(frames, TEXTS_AT_ONCE):
+        ids = bpe.encode(rows["text"].tolist())
+        yield pd.DataFrame({
+            "doc_id": rows["doc_id"].array, "n_tokens": [len(x) // 4 for x in ids],
+            "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
+            "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in bpe.decode(ids)],
+        })
+    bpe.forget()
+
+
 def round_trip(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): every text encoded, and its ids decoded again.
 
-    Repeated rows are encoded each. Other columns are ignored, whatever their names; an empty table gives an empty result.
+    NULL texts count as empty. Repeated rows are encoded each. Other columns are ignored, whatever
+    their names; an empty table gives an empty result.
     """
-    encoded = docs.select(F.col(id_column).alias("doc_id"), encode(F.col(text_column), path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), path).alias("decoded"))
-    return decoded.select(
-        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    texts = docs.select(F.col(id_column).cast("string").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    found = texts.mapInPandas(partial(there_and_back, path), "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_column].dataType))
 
 
 def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

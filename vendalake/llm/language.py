@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vendalake.llm.frames import slices
 from vendalake.sources.tables import read_table
 
 #: Places that the n-grams are hashed to.
@@ -66,7 +67,7 @@ def unit_vectors(texts: Iterable[str | None], idf: np.ndarray) -> np.ndarray:
 def count_documents(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For a partition of texts: the number that hold each n-gram, and at place -1 the number in all."""
     held, texts = np.zeros(SIZE, np.int64), 0
-    for frame in frames:
+    for frame in slices(frames):
         texts += len(frame)
         for text in frame["text"]:
             held += ngram_counts(text) > 0

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vendalake.llm.frames import slices
 from vendalake.llm.word_tokens import WordTokenizer
 from vendalake.session import job_folder
 from vendalake.sources.tables import read_table
@@ -32,12 +33,13 @@ def encode_partition(path: str, end_id: int, frames: Iterable[pd.DataFrame]) ->
     tokenizer = loaded_tokenizer(path)
     end = np.array([end_id], "<u4").tobytes()
     before = 0
-    for frame in frames:
+    for frame in slices(frames):
         ids = [x + end for x in tokenizer.encode(frame["text"].tolist())]
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
         places = before + np.cumsum(sizes) - sizes
         before += int(sizes.sum())
         yield pd.DataFrame({"part": frame["part"], "doc_id": frame["doc_id"], "ids": ids, "doc_tokens": sizes, "place": places})
+    tokenizer.forget()
 
 
 def packed_pieces(

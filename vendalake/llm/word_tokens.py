@@ -8,10 +8,10 @@ from collections.abc import Callable
 import numpy as np
 import tokenizers
 
-#: Words kept at hand; at most three times as many are, in some 100 MB.
-KEPT_WORDS = 200_000
+#: Words kept at hand; at most three times as many are, in some 60 MB.
+KEPT_WORDS = 100_000
 #: Characters of text whose new words are looked up at once.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 #: These separate words for Python's str.split(), but not for the tokenizer.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 #: How the tokenizer cuts a word of lower-case ASCII.
@@ -41,6 +41,10 @@ class WordCache:
                 start, size = end, 0
         return encoded
 
+    def forget(self) -> None:
+        """Let go of all words, so that an idle worker holds no memory for them."""
+        self.recent, self.older = {}, {}
+
     def _learn(self, words: set[str]) -> None:
         """Have the ids of all ``words`` in ``recent``; words not used for long are let go."""
         if len(self.recent) > KEPT_WORDS:
