@@ -78,15 +78,14 @@ def groups(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield frame.iloc[start:end]
 
 
-def close_in_groups(group: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all pairs in one ``group`` (equal values side by side) at most ``radius`` bits apart.
+def pairs_in_groups(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs in one ``group`` (equal values side by side).
 
-    All groups are compared at once: each row with the next, then with the one after that, and so on.
+    All groups are paired at once: each row with the next, then with the one after that, and so on.
     """
     left = np.arange(len(group) - 1)
     step = 1
     while len(left := left[group[left] == group[left + step]]):
-        near = np.bitwise_count(prints[left] ^ prints[left + step]) <= radius
-        yield left[near], left[near] + step
+        yield left, left + step
         step += 1
         left = left[left + step < len(group)]
