@@ -42,6 +42,25 @@ def test_foreign_scripts_are_rejected_and_nothing_is_known_without_labels(spark)
     assert {(r.lang, r.score, r.rejected) for r in unknown} == {("und", 0.0, True)}
 
 
+def test_long_foreign_texts_are_rejected_and_labelled_ones_kept(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    rng = random.Random(6)
+    # Made up for the test: words of languages that no document has, in any order.
+    foreign = [
+        "tutti gli esseri umani nascono liberi ed eguali in dignità e diritti essi sono dotati di ragione e di coscienza",
+        "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan heille on annettu järki ja omatunto",
+        "все люди рождаются свободными и равными в своем достоинстве и правах они наделены разумом и совестью",
+    ]
+    texts = [" ".join(rng.choices(line.split(), k=words)) for line in foreign for words in (100, 3000, 10000)]
+    syllables = ["при", "ста", "ов", "ение", "по", "раз", "ть", "ся", "го", "щ", "жи"]
+    texts += [" ".join("".join(rng.choices(syllables, k=3)) for _ in range(words)) for words in (3000, 10000)]
+    model = fit_languages(docs)
+    made_up = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert all(r.f.rejected for r in made_up.select(identify(made_up.text, model).alias("f")).collect())
+    kept = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(identify(docs.text, model).alias("f"))
+    assert kept.where("f.rejected").count() == 0
+
+
 def test_real_documents_keep_their_language(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     held = predict_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").where("lang IS NOT NULL").collect()

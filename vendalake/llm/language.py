@@ -1,6 +1,6 @@
 """Language identification by the nearest centroid.
 
-A text is a vector of hashed letter n-grams, weighted by TF-IDF and of length 1. Each
+A text is a vector of hashed letter n-grams, weighted by TF-IDF, centred and of length 1. Each
 language has several centroids, found by clustering a sample of its texts. A text gets the
 language of the centroid with the highest cosine, and is rejected when even that is low.
 """
@@ -26,6 +26,8 @@ SIZE = 1 << 13
 CHARS_AT_ONCE = 1 << 20
 #: Texts whose vectors are held at once.
 TEXTS_AT_ONCE = 256
+#: A text with n-grams at so many places is long enough to be held to the higher score.
+MANY_PLACES = 150
 SPACE = ord(" ")
 
 
@@ -59,8 +61,12 @@ def ngram_counts(text: str | None) -> np.ndarray:
 
 
 def unit_vectors(texts: Iterable[str | None], idf: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of length 1, with damped counts; zero for texts without letters."""
+    """TF-IDF vectors of length 1, with damped counts; zero for texts without letters.
+
+    They are centred, since a long text in any language has n-grams at most places by chance.
+    """
     vectors = np.array([np.log1p(ngram_counts(text)) * idf for text in texts], np.float32).reshape(-1, SIZE)
+    vectors -= vectors.mean(axis=1, keepdims=True)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -122,11 +128,12 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_size: int = 400
     )
 
 
-def identify(text: Column, model: LanguageModel, reject_below: float = 0.05) -> Column:
+def identify(text: Column, model: LanguageModel, reject_below: float = 0.1, reject_long_below: float = 0.25) -> Column:
     """Struct (lang, score, rejected) for a text column.
 
     ``score`` is the cosine to the nearest centroid, from 0 to 1; under ``reject_below`` the
-    text is too far from every language and is rejected. NULL texts and texts without a
+    text is too far from every language and is rejected. Texts with many different n-grams score higher in
+    their own language, and are rejected under ``reject_long_below``: that tells related languages apart. NULL texts and texts without a
     letter are ``und`` with score 0 and rejected, and so is every text if the model knows no language.
     """
 
@@ -138,7 +145,10 @@ def identify(text: Column, model: LanguageModel, reject_below: float = 0.05) ->
             cosines = np.column_stack([np.full(len(vectors), -1.0), vectors @ model.centroids.T])
             best = np.where(vectors.any(axis=1), cosines.argmax(axis=1), 0)
             score = np.clip(np.where(best > 0, cosines.max(axis=1), 0), 0, 1).astype(float)
-            found.append(pd.DataFrame({"lang": np.append("und", model.languages)[best], "score": score, "rejected": score < reject_below}))
+            # Places without n-grams all have the lowest value.
+            places = (vectors > vectors.min(axis=1, keepdims=True)).sum(axis=1)
+            rejected = score < np.where(places < MANY_PLACES, reject_below, reject_long_below)
+            found.append(pd.DataFrame({"lang": np.append("und", model.languages)[best], "score": score, "rejected": rejected}))
         return pd.concat(found) if found else pd.DataFrame({"lang": [], "score": [], "rejected": []})
 
     return nearest(text)
