@@ -149,20 +149,15 @@ class ByteBpe(WordCache):
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each list of ids (little-endian unsigned 32-bit) stands for."""
-        decoded = [b""] * len(encoded)
-        start = size = 0
-        for end, ids in enumerate(encoded, 1):
-            size += len(ids) // 4
-            if size >= IDS_AT_ONCE or end == len(encoded):
-                sizes = [len(x) // 4 for x in encoded[start:end]]
-                self.tables.register("tokens", pa.table({
-                    "text": np.repeat(np.arange(start, end, dtype=np.int32), sizes),
-                    "pos": np.arange(size), "id": np.frombuffer(b"".join(encoded[start:end]), "<i4"),
-                }))
-                for text, found in self.tables.sql(DECODE_SQL).fetchall():
-                    decoded[text] = found
-                start, size = end, 0
-        return decoded
+        decoded: list[list[bytes]] = [[] for _ in encoded]
+        texts = np.repeat(np.arange(len(encoded), dtype=np.int32), [len(ids) // 4 for ids in encoded])
+        every = np.frombuffer(b"".join(encoded), "<i4")
+        for start in range(0, len(every), IDS_AT_ONCE):  # a long text is decoded in several runs
+            ids = every[start : start + IDS_AT_ONCE]
+            self.tables.register("tokens", pa.table({"text": texts[start : start + IDS_AT_ONCE], "pos": np.arange(len(ids)), "id": ids}))
+            for text, found in self.tables.sql(DECODE_SQL).fetchall():
+                decoded[text].append(found)
+        return [b"".join(runs) for runs in decoded]
 
 
 @lru_cache(maxsize=1)
