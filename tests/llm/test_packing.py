@@ -8,13 +8,13 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vendalake.llm import word_tokens
 from vendalake.llm.packing import packed_pieces, sequences
+from vendalake.llm.word_tokens import WordTokenizer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PLAIN = tokenizers.Tokenizer.from_file(PATH)
 PLAIN.encode_special_tokens = True
-CACHED = word_tokens.WordTokenizer(PATH)
+CACHED = WordTokenizer(PATH)
 ODD = ["", " ", "It's DON'T we'LL 42nd", "a\x1cb \x1f c\x85d\xa0e f", "é ́x ΣΑΣ İi", "<|endoftext|>", "日本語 🙂🙂 \x00\x7f", "x" * 3000]
 
 
@@ -32,16 +32,14 @@ def test_ids_of_odd_texts(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.text(alphabet="aB'sté 1.,\n\t"), max_size=5))
+@given(st.lists(st.text() | st.text(alphabet="aB'stéÉßÿ×ªµ\u0301 1.,\n\t"), max_size=5))
 def test_ids_equal_the_tokenizers(texts):
     assert [ids_of(x) for x in CACHED.encode(texts)] == [plain_ids(x) for x in texts]
 
 
-def test_forgotten_words_are_looked_up_again(monkeypatch):
-    monkeypatch.setattr(word_tokens, "KEPT_WORDS", 3)
-    monkeypatch.setattr(word_tokens, "CHARS_AT_ONCE", 10)
+def test_forgotten_words_are_looked_up_again():
     texts = ["one two three four", "five six", "one two seven", "eight é nine", "one é"] * 3
-    assert [ids_of(x) for x in word_tokens.WordTokenizer(PATH).encode(texts)] == [plain_ids(x) for x in texts]
+    assert [ids_of(x) for x in WordTokenizer(PATH, kept_words=3).encode(texts)] == [plain_ids(x) for x in texts]
 
 
 def test_pieces_cover_every_document_once(spark):

@@ -82,7 +82,7 @@ class ByteBpe(WordCache):
     """A tiktoken rank file: every token's bytes, in base 64, and its rank, which is its id."""
 
     def __init__(self, path: str) -> None:
-        super().__init__(words_of, self._encode_words)
+        super().__init__(words_of, self._encode_words, 100_000, 1_000_000)
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         splits = [

@@ -18,19 +18,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendalake.llm.frames import slices
-from vendalake.llm.word_tokens import WordTokenizer
+from vendalake.llm.word_tokens import KEPT_WORDS, WordTokenizer
 from vendalake.session import job_folder
 from vendalake.sources.tables import read_table
 
 
 @lru_cache(maxsize=1)
-def loaded_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def loaded_tokenizer(path: str, kept_words: int) -> WordTokenizer:
+    return WordTokenizer(path, kept_words)
 
 
-def encode_partition(path: str, end_id: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def encode_partition(path: str, end_id: int, kept_words: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows (part, doc_id, text) with the text's ids and the place of the first in the partition."""
-    tokenizer = loaded_tokenizer(path)
+    tokenizer = loaded_tokenizer(path, kept_words)
     end = np.array([end_id], "<u4").tobytes()
     before = 0
     for frame in slices(frames):
@@ -43,7 +43,8 @@ def encode_partition(path: str, end_id: int, frames: Iterable[pd.DataFrame]) ->
 
 
 def packed_pieces(
-    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text",
+    kept_words: int = KEPT_WORDS,
 ) -> DataFrame:
     """(doc_id, start, length, ids, doc_tokens, sequence_id, offset): one row per piece.
 
@@ -51,7 +52,7 @@ def packed_pieces(
     32-bit integers, and stands at ``offset`` of sequence ``sequence_id``. Each document is
     closed with ``end_id``; NULL and empty texts are that id alone. Every row of ``docs`` is
     packed, rows that repeat a doc_id or have none too. Other columns are ignored, whatever
-    their names; an empty table gives no pieces. The encoded documents are kept in a table
+    their names; an empty table gives no pieces. More ``kept_words`` take memory and save time. The encoded documents are kept in a table
     in the shared folder, so that both passes see the same partitions.
     """
     spark = docs.sparkSession
@@ -60,7 +61,7 @@ def packed_pieces(
     )
     folder = job_folder(spark, "packing")
     texts.mapInPandas(
-        partial(encode_partition, tokenizer_path, end_id), "part int, doc_id long, ids binary, doc_tokens long, place long"
+        partial(encode_partition, tokenizer_path, end_id, kept_words), "part int, doc_id long, ids binary, doc_tokens long, place long"
     ).write.option("compression", "zstd").parquet(folder)
     encoded = spark.read.parquet(folder)
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
@@ -102,6 +103,6 @@ def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def packed_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``packed_pieces`` with the CRC-32 of their ids in place of the ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_pieces(docs, path).select(
+    return packed_pieces(docs, path, kept_words=300_000).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
