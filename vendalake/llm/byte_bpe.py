@@ -35,8 +35,11 @@ WORD_START = re.compile(r" (?=\S)")
 LONE_SPACE = re.compile(r" (?:\s|$)")
 #: The query takes a step for each merge in a piece; longer pieces, in bytes, are merged with a heap.
 LONG_PIECE = 256
-#: Texts encoded and decoded at once.
+#: Texts encoded and decoded at once, and characters whose new words are.
 TEXTS_AT_ONCE = 1000
+CHARS_AT_ONCE = 3_000_000
+#: Words kept at hand; at most three times as many are, in some 120 MB.
+KEPT_WORDS = 200_000
 #: Pieces that one query merges, and ids that one decodes; both bound the query's memory.
 PIECES_AT_ONCE = 80_000
 IDS_AT_ONCE = 1 << 18
@@ -64,7 +67,7 @@ GROUP BY word ORDER BY word
 """
 
 DECODE_SQL = """
-SELECT text, from_hex(string_agg(bytes, '' ORDER BY pos)) AS bytes
+SELECT text, array_to_string(list(bytes ORDER BY pos), '') AS bytes
 FROM tokens JOIN vocabulary USING (id) GROUP BY text ORDER BY text
 """
 
@@ -82,7 +85,7 @@ class ByteBpe(WordCache):
     """A tiktoken rank file: every token's bytes, in base 64, and its rank, which is its id."""
 
     def __init__(self, path: str) -> None:
-        super().__init__(words_of, self._encode_words, 100_000, 1_000_000)
+        super().__init__(words_of, self._encode_words, KEPT_WORDS, CHARS_AT_ONCE)
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         splits = [
@@ -92,24 +95,25 @@ class ByteBpe(WordCache):
         self.letters = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.tables = duckdb.connect(config={"threads": 1, "memory_limit": "256MB", "temp_directory": ""})
         merges = pa.table(dict(zip(("a", "b", "merged"), np.array(splits, np.int32).T)))
-        vocabulary = pa.table({"id": np.array([*self.ranks.values()], np.int32), "bytes": [token.hex() for token in self.ranks]})
+        # Bytes as the letters of the same number.
+        vocabulary = pa.table({"id": np.array([*self.ranks.values()], np.int32), "bytes": [token.decode("latin-1") for token in self.ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.tables.register("given", table)
             self.tables.execute(f"CREATE TABLE {name} AS FROM given")
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         # Most words are letters only, after one space at most, and so are one piece.
-        pieces = {word: [word] if word.removeprefix(" ").isalpha() else PIECES.findall(word) for word in words}
-        distinct = set().union(*pieces.values())
-        ids = {piece: self.recent[piece] for piece in distinct & self.recent.keys()}  # seen as words of their own
-        distinct = list(distinct - ids.keys())
-        raw = [piece.encode() for piece in distinct]
-        short = [i for i, piece in enumerate(raw) if len(piece) <= LONG_PIECE]
-        ids |= {distinct[i]: self._merge_long(raw[i]) for i in range(len(raw)) if len(raw[i]) > LONG_PIECE}
+        composed = {word: PIECES.findall(word) for word in words if not word.removeprefix(" ").isalpha()}
+        distinct = set(words).difference(composed).union(*composed.values())
+        ids = {piece: self.recent[piece] for piece in distinct & self.recent.keys()}
+        raw = {piece: piece.encode() for piece in distinct - ids.keys()}
+        ids |= {piece: self._merge_long(letters) for piece, letters in raw.items() if len(letters) > LONG_PIECE}
+        short = [piece for piece, letters in raw.items() if len(letters) <= LONG_PIECE]
         for first in range(0, len(short), PIECES_AT_ONCE):
             some = short[first : first + PIECES_AT_ONCE]
-            ids.update(zip((distinct[i] for i in some), self._merge([raw[i] for i in some])))
-        return {word: b"".join(map(ids.__getitem__, own)) for word, own in pieces.items()}
+            ids.update(zip(some, self._merge([raw[piece] for piece in some])))
+        # Pieces are kept too: they are words elsewhere, or parts of other words.
+        return ids | {word: b"".join(map(ids.__getitem__, pieces)) for word, pieces in composed.items()}
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         sizes = np.array([len(piece) for piece in pieces], np.int64)
@@ -154,9 +158,9 @@ class ByteBpe(WordCache):
         every = np.frombuffer(b"".join(encoded), "<i4")
         for start in range(0, len(every), IDS_AT_ONCE):  # a long text is decoded in several runs
             ids = every[start : start + IDS_AT_ONCE]
-            self.tables.register("tokens", pa.table({"text": texts[start : start + IDS_AT_ONCE], "pos": np.arange(len(ids)), "id": ids}))
+            self.tables.register("tokens", pa.table({"text": texts[start : start + IDS_AT_ONCE], "pos": np.arange(len(ids), dtype=np.int32), "id": ids}))
             for text, found in self.tables.sql(DECODE_SQL).fetchall():
-                decoded[text].append(found)
+                decoded[text].append(found.encode("latin-1"))
         return [b"".join(runs) for runs in decoded]
 
 
