@@ -34,11 +34,13 @@ def block_keys(fingerprint: Column, radius: int) -> Column:
 def tiles(rows: DataFrame, keys: list[str], spread: str, limit: int = 2048) -> DataFrame:
     """Deal rows that share ``keys`` into tiles (``tile``: low, high) in which all of them meet.
 
-    Rows alone under their key are left out. A group of more than ``limit`` rows is cut by
+    Rows alone under their key are left out, and so are keys under which the very same rows meet
+    as under another. A group of more than ``limit`` rows is cut by
     the hash of column ``spread`` into parts of about that size, and each two parts meet in
     a tile of their own, so that no task gets a whole large group.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64(spread)).alias("members")).where("size > 1")
+    sizes = members.groupBy("size", "members").agg(F.min(F.struct(*keys)).alias("keys")).select("keys.*", "size")
     parts = F.ceil(F.col("size") / limit)
     return (
         rows.join(sizes, keys)
