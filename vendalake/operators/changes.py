@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vendalake import schema
 from vendalake.functions.dates import add_date_parts, strict_iso_date
+from vendalake.functions.money import TOTAL
 from vendalake.operators.cleaning import dedup_by_key, processing_date
 
 UPSERT_OPS = ("I", "U")
@@ -63,6 +64,42 @@ def sale_version_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def revenue_as_known(changes: DataFrame) -> DataFrame:
+    """Sales and revenue of each sale month as they were known at the end of every calendar month.
+
+    ``as_of`` runs over the last days of the months that the feed covers. ``change`` is the
+    difference from the ``as_of`` before, so a sale month's changes add up to its revenue. A month
+    whose last known sale goes has one more row, with no sales. Sales without a date are left out.
+
+    A version adds its amount at the end of the month it came in, and takes it away at the end of the
+    month it was replaced in. These steps are summed by month before anything is put in order.
+    """
+    versions = sale_version_history(changes).where("sale_date IS NOT NULL")
+    amount = F.coalesce(F.col("amount"), F.lit(0)).cast(TOTAL)
+    step = lambda when, sales, revenue: F.struct(
+        F.last_day(F.col(when).cast("date")).alias("as_of"), F.lit(sales).alias("sales"), revenue.cast(TOTAL).alias("revenue")
+    )
+    steps = versions.select(
+        F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"),
+        F.explode(F.array(step("valid_from", 1, amount), step("valid_to", -1, -amount))).alias("step"),
+    ).select("sale_year", "sale_month", "step.*").where("as_of IS NOT NULL")
+    month = ["sale_year", "sale_month"]
+    totals = steps.groupBy("as_of", *month).agg(F.sum("sales").alias("added"), F.sum("revenue").alias("change"))
+    in_order = Window.partitionBy(*month).orderBy("as_of")
+    last = changes.agg(F.last_day(F.max("changed_at").cast("date"))).scalar()
+    known = totals.select(
+        "as_of", *month, "added", "change", F.sum("added").over(in_order).alias("sales"), F.sum("change").over(in_order).alias("revenue"),
+        F.coalesce(F.add_months(F.trunc(F.lead("as_of").over(in_order), "month"), -1), last).alias("until"),
+    ).where("sales > 0 OR added <> 0")
+    # What is known stays so until the next step; months without sales are not carried on.
+    until = F.when(F.col("sales") > 0, F.last_day("until")).otherwise(F.col("as_of"))
+    months = F.sequence(F.trunc("as_of", "month"), until, F.expr("INTERVAL 1 MONTH"))
+    return known.select("as_of", *month, "sales", "revenue", "change", F.explode(months).alias("month")).select(
+        F.last_day("month").alias("as_of"), *month, "sales", F.col("revenue").try_cast(TOTAL).alias("revenue"),
+        F.when(F.last_day("month") == F.col("as_of"), F.col("change")).otherwise(0).try_cast(TOTAL).alias("change"),
+    )
+
+
 def orphan_change_events(changes: DataFrame, lake: DataFrame) -> DataFrame:
     """Events that do not fit the lake: updates or deletes of sales it does not hold
     ('missing_sale') and inserts of sales it already holds ('existing_sale')."""

@@ -1,5 +1,5 @@
 """Customer analytics: monthly activity (exact and sketched), first-time versus returning
-buyers, recency-frequency-monetary scores.
+buyers, recency-frequency-monetary scores, stored summaries of who bought, and customers entered twice.
 
 Customer-level work is grouped by customer and then by month; no window spans more than
 one customer's months.
@@ -8,14 +8,18 @@ one customer's months.
 from __future__ import annotations
 
 import datetime as _dt
+import unicodedata
 
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vendalake.functions.money import ratio_money, sum_money, zero_money
+from vendalake.operators.graph import connected_components
 from vendalake.session import shared_folder
 
 
@@ -157,6 +161,81 @@ def products_bought_together(silver: DataFrame) -> DataFrame:
     )
 
 
+def monthly_customer_summaries(dated_silver: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """(month, customers): for each calendar month a Theta sketch of who bought, of bounded size.
+
+    The sketch is exact up to ``2 ** lg_entries`` customers, and off by less than 1% in most cases above.
+    """
+    month = F.trunc("sale_date", "month").alias("month")
+    return dated_silver.where("customer_id IS NOT NULL").groupBy(month).agg(F.theta_sketch_agg("customer_id", lg_entries).alias("customers"))
+
+
+def period_summaries(summaries: DataFrame, period: Column, lg_entries: int = 14) -> DataFrame:
+    """Monthly summaries combined into longer periods, such as ``F.trunc("month", "year")``; named ``month`` too."""
+    return summaries.groupBy(period.alias("month")).agg(F.theta_union_agg("customers", lg_entries).alias("customers"))
+
+
+def customers_across_months(summaries: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """For every two months, estimates of the customers who bought in either and in both.
+
+    Works on the rows of ``monthly_customer_summaries`` alone. Each month asks for all later ones by date.
+    """
+    last = summaries.agg(F.max("month")).scalar()
+    later = F.sequence(F.add_months("month", 1), last, F.expr("INTERVAL 1 MONTH"))
+    asked = summaries.where(F.col("month") < last).select(F.col("month").alias("month_a"), F.col("customers").alias("a"), F.explode(later).alias("month_b"))
+    both = asked.join(summaries.select(F.col("month").alias("month_b"), F.col("customers").alias("b")), "month_b")
+    return both.select(
+        "month_a", "month_b", F.theta_sketch_estimate(F.theta_union("a", "b", lg_entries)).alias("either_estimate"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("both_estimate"),
+    )
+
+
+@F.pandas_udf(StringType())
+def plain_text(texts: pd.Series) -> pd.Series:
+    """Lower case, without accents, and with single spaces between words only; NULL if nothing is left."""
+    def plain(text: str | None) -> str | None:
+        letters = unicodedata.normalize("NFD", text or "")
+        return " ".join("".join(x for x in letters if unicodedata.category(x)[0] != "M").lower().split()) or None
+
+    return pd.Series([plain(text) for text in texts], dtype=object)
+
+
+def customer_matches(customers: DataFrame, long_name: int = 12) -> DataFrame:
+    """(customer_id, same_as, matched_on): links between customers that look like one person.
+
+    Customers match by ``email``, or within a city by ``name``, or there by a ``similar name``: one
+    character more, less or other, for names of at least ``long_name`` characters. Of customers with the same
+    e-mail, or the same name and city, each is linked to the first; the names themselves are compared
+    once. Two similar names are alike once a character is taken out of one or both, so they
+    meet under what is left, and few others do.
+    """
+    shared_folder(customers.sparkSession)
+    rows = customers.select("customer_id", *(plain_text(c).alias(n) for c, n in (("email", "email"), ("customer_name", "name"), ("city", "city")))).checkpoint()
+
+    def same(keys: list[str], matched_on: str) -> DataFrame:
+        known = rows.dropna(subset=keys)
+        first = known.groupBy(*keys).agg(F.min("customer_id").alias("same_as"))
+        return known.join(first, keys).where("customer_id > same_as").select("customer_id", "same_as", F.lit(matched_on).alias("matched_on"))
+
+    size = F.length("name")
+    names = rows.dropna(subset=["name", "city"]).groupBy("city", "name").agg(F.min("customer_id").alias("customer_id")).where(size >= long_name)
+    shorter = F.transform(F.sequence(F.lit(1), size), lambda i: F.concat(F.left("name", i - 1), F.substr("name", i + 1)))
+    keyed = names.withColumn("rest", F.explode(F.array_distinct(F.array_append(shorter, F.col("name"))))).checkpoint()
+    other = keyed.select("city", "rest", F.col("name").alias("other_name"), F.col("customer_id").alias("same_as"))
+    similar = (
+        keyed.join(other, ["city", "rest"]).where((F.col("name") != F.col("other_name")) & (F.col("customer_id") > F.col("same_as")))
+        .where(F.levenshtein("name", "other_name") == 1).select("customer_id", "same_as", F.lit("similar name").alias("matched_on")).distinct()
+    )
+    return same(["email"], "email").unionByName(same(["name", "city"], "name")).unionByName(similar)
+
+
+def match_groups(matches: DataFrame) -> DataFrame:
+    """(customer_id, group_id, group_size): customers linked directly or through others; the smallest id names the group."""
+    found = connected_components(matches.select(F.col("customer_id").alias("a"), F.col("same_as").alias("b")))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return found.join(sizes, "component").select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
+
+
 def customer_segments(rfm: DataFrame, k: int = 5) -> DataFrame:
     """Customers in at most ``k`` segments of similar recency, frequency and spending, by k-means.
 

@@ -39,6 +39,29 @@ SALE_VERSION_HISTORY_SQL = (
 )
 
 
+def revenue_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale month's revenue as known at the end of every month since, to explain why reports changed."""
+    return changes.revenue_as_known(read_changes(spark, source_dir))
+
+
+#: Replays the feed up to the end of each month.
+REVENUE_AS_KNOWN_SQL = (
+    "WITH ends AS (SELECT unnest(generate_series(date_trunc('month', min(changed_at)), date_trunc('month', max(changed_at)), INTERVAL 1 MONTH)) "
+    "AS m FROM legacy_sale_changes), "
+    "replayed AS (SELECT m, e.*, CASE WHEN length(sale_date) = 10 AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND substr(sale_date, 1, 4) <> '0000' THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS day, "
+    "row_number() OVER (PARTITION BY m, sale_id ORDER BY changed_at DESC, change_id DESC) AS rn "
+    "FROM ends JOIN legacy_sale_changes e ON changed_at < m + INTERVAL 1 MONTH), "
+    "known AS (SELECT m, year(day) AS y, month(day) AS mo, count(*) AS sales, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS revenue "
+    "FROM replayed WHERE rn = 1 AND upper(op) <> 'D' AND day IS NOT NULL GROUP BY ALL)\n"
+    "SELECT CAST(last_day(coalesce(a.m, b.m + INTERVAL 1 MONTH)) AS DATE) AS as_of, CAST(coalesce(a.y, b.y) AS INTEGER) AS sale_year, "
+    "CAST(coalesce(a.mo, b.mo) AS INTEGER) AS sale_month, coalesce(a.sales, 0) AS sales, CAST(coalesce(a.revenue, 0) AS DECIMAL(20,2)) AS revenue, "
+    "CAST(coalesce(a.revenue, 0) - coalesce(b.revenue, 0) AS DECIMAL(20,2)) AS change "
+    "FROM known a FULL JOIN known b ON a.y = b.y AND a.mo = b.mo AND a.m = b.m + INTERVAL 1 MONTH "
+    "WHERE coalesce(a.m, b.m + INTERVAL 1 MONTH) <= (SELECT max(m) FROM ends)"
+)
+
+
 def orphan_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates or deletes of sales the lake lacks, and inserts of sales it already holds."""
     return changes.orphan_change_events(read_changes(spark, source_dir), read_lake_rows(spark, source_dir))

@@ -1,5 +1,5 @@
 """Customer jobs: monthly activity (exact and sketched), ticket quantiles, first-time versus
-returning buyers, recency-frequency-monetary, top customers."""
+returning buyers, recency-frequency-monetary, top customers, customers shared by months and customers entered twice."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendalake.operators import cleaning, customers, rankings
 from vendalake.plans.sqlparts import WITH_SILVER, ratio_sql
+from vendalake.session import job_folder
 from vendalake.sources.tables import read_customers, read_extract
 
 TOP_K = 10
@@ -129,3 +130,43 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = (
 def customer_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Customers grouped into k segments of similar recency, frequency and spending."""
     return customers.customer_segments(customer_rfm(spark, source_dir), k)
+
+
+def customers_across_months(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Estimated customers who bought in either and in both of any two months, from summaries stored at ``path``."""
+    path = path or f"{job_folder(spark, 'customers_across_months')}/summaries"
+    customers.monthly_customer_summaries(cleaning.dated(_silver(spark, source_dir))).write.mode("overwrite").parquet(path)
+    return customers.customers_across_months(spark.read.parquet(path))
+
+
+#: The exact numbers that ``customers_across_months`` estimates.
+CUSTOMERS_ACROSS_MONTHS_SQL = (
+    WITH_SILVER
+    + ", bought AS (SELECT DISTINCT CAST(date_trunc('month', sale_date) AS DATE) AS month, customer_id FROM dated WHERE customer_id IS NOT NULL),"
+    " months AS (SELECT month, count(*) AS n FROM bought GROUP BY month),"
+    " shared AS (SELECT a.month AS month_a, b.month AS month_b, count(*) AS n FROM bought a JOIN bought b USING (customer_id) GROUP BY ALL)\n"
+    "SELECT a.month AS month_a, b.month AS month_b, a.n + b.n - coalesce(s.n, 0) AS either_estimate, coalesce(s.n, 0) AS both_estimate "
+    "FROM months a JOIN months b ON a.month < b.month LEFT JOIN shared s ON s.month_a = a.month AND s.month_b = b.month"
+)
+
+
+def customers_entered_twice(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Customers registered more than once; the matches behind each group are stored at ``path``, with what matched."""
+    path = path or f"{job_folder(spark, 'customers_entered_twice')}/matches"
+    customers.customer_matches(read_customers(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return customers.match_groups(spark.read.parquet(path))
+
+
+CUSTOMERS_ENTERED_TWICE_SQL = (
+    "WITH RECURSIVE plain AS (SELECT customer_id, "
+    + ", ".join(
+        f"nullif(trim(regexp_replace(lower(strip_accents({column})), '\\s+', ' ', 'g')), '') AS {name}"
+        for column, name in (("email", "email"), ("customer_name", "name"), ("city", "city"))
+    )
+    + " FROM customer_master), matches AS (SELECT a.customer_id AS a, b.customer_id AS b FROM plain a JOIN plain b ON a.customer_id <> b.customer_id "
+    "AND (a.email = b.email OR (a.city = b.city AND (a.name = b.name OR (length(a.name) >= 12 AND length(b.name) >= 12 "
+    "AND levenshtein(a.name, b.name) = 1))))), "
+    "reached AS (SELECT a, b FROM matches UNION SELECT r.a, m.b FROM reached r JOIN matches m ON r.b = m.a), "
+    "groups AS (SELECT a AS customer_id, min(b) AS group_id FROM reached GROUP BY a)\n"
+    "SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"
+)
