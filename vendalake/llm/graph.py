@@ -1,14 +1,8 @@
-"""Connected components of a graph whose links are spread over the cluster."""
+"""Connected parts of a graph small enough for one task."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from vendalake.session import shared_folder
 
 
 def smallest_labels(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -22,40 +16,3 @@ def smallest_labels(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         if np.array_equal(lower, labels):
             return labels
         labels = lower
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``links`` (a, b: long) to (node, component): the smallest node reachable from each.
-
-    Every round each node joins the neighbour (or itself) that ranks first under that
-    round's hash, and the links between the merged nodes go to the next round. The hashed
-    ranks shrink chains as fast as stars, so the rounds grow with the logarithm of the
-    graph. Links and merges stay in checkpointed tables; the driver only learns whether
-    links are left. NULL ends and self-links are ignored; no links give no rows.
-    """
-    shared_folder(links.sparkSession)
-    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    merges = []
-    while not links.isEmpty():
-        ends = links.select(F.explode(F.array(*(
-            F.struct(F.col(node).alias("node"), F.struct(F.xxhash64(to, F.lit(len(merges))).alias("rank"), F.col(to).alias("to")).alias("best"))
-            for node in "ab" for to in "ab"
-        ))).alias("end")).select("end.*")
-        merge = ends.groupBy("node").agg(F.min("best").alias("best")).select("node", F.col("best.to").alias("to")).checkpoint()
-        merges.append(merge)
-        from_a, from_b = (merge.select(F.col("node").alias(x), F.col("to").alias(f"{x}_to")) for x in "ab")
-        links = (
-            links.join(from_a, "a").join(from_b, "b")
-            .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
-            .where("a <> b").distinct().checkpoint()
-        )
-    merged = reduce(
-        lambda so_far, merge: so_far.join(merge.withColumnRenamed("node", "root"), "root", "left")
-        .select("node", F.coalesce("to", "root").alias("root")),
-        merges,
-        nodes.withColumn("root", F.col("node")),
-    )
-    merged = merged.checkpoint()
-    smallest = merged.groupBy("root").agg(F.min("node").alias("component"))
-    return merged.join(smallest, "root").select("node", "component")

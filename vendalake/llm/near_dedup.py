@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake.llm.blocks import block_keys, by_group, groups, tiles
-from vendalake.llm.graph import connected_components, smallest_labels
+from vendalake.llm.graph import smallest_labels
+from vendalake.operators.graph import connected_components
 from vendalake.session import shared_folder
 from vendalake.sources.tables import read_table
 
