@@ -1,9 +1,12 @@
 """Reports on a few rows made up for the tests, with results worked out by hand."""
 
 import datetime as dt
+import math
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bronze
 from vendalake.operators import audits, cleaning, customers, rankings, timeseries
@@ -81,3 +84,75 @@ def test_top_customers_without_a_master_row(spark):
     rows = [sale(1, None, customer=2, amount="5.00"), sale(2, None, customer=1, amount="5.00"), sale(3, None, customer=3, amount="1.00"), sale(4, None, customer=None, amount="9.00")]
     got = rankings.top_customers(silver(spark, rows), master, 2)
     assert sorted(map(tuple, got.collect())) == [(1, 1, "Ana", Decimal("5.00"), 1), (2, 2, None, Decimal("5.00"), 1)]
+
+
+def test_customers_entered_twice_and_what_matched(spark):
+    """Made-up customers: variants of names, cities and addresses."""
+    rows = [
+        (1, "João  da Silva", "j@x.example", "São Bento"), (2, "joao da silva ", None, "Sao Bento"), (3, "Joao da Silvo", None, " sao bento"),
+        (4, "Joao da Silva", None, "Campo Alto"), (5, "Someone Else", " J@X.example", None), (6, "Ana Lima", "", "Campo Alto"),
+        (7, "Ana Lime", "", "Campo Alto"), (8, None, None, None), (9, "Maria Aparecida", None, "Rio"), (10, "Maria Aparecia", None, "Rio"),
+        (11, "Mria Aparecia", None, "Rio"), (12, "Maria Aparecidos", None, "Rio"),
+    ]
+    table = spark.createDataFrame(rows, "customer_id long, customer_name string, email string, city string")
+    matches = customers.customer_matches(table)
+    assert sorted(map(tuple, matches.collect())) == [
+        (2, 1, "name"), (3, 1, "similar name"), (5, 1, "email"), (10, 9, "similar name"), (11, 10, "similar name"),
+    ]
+    groups = sorted(map(tuple, customers.match_groups(matches).collect()))
+    assert groups == [(i, 1, 4) for i in (1, 2, 3, 5)] + [(i, 9, 3) for i in (9, 10, 11)]
+    assert customers.match_groups(customers.customer_matches(table.where("customer_id = 8"))).collect() == []
+
+
+def test_spikes_are_unusual_but_not_busy_mondays_or_one_empty_day(spark):
+    start = dt.date(2023, 1, 2)
+    counts = {start + dt.timedelta(i): (12 if i % 7 == 0 else 4) + i % 2 for i in range(140)}
+    counts |= {start + dt.timedelta(70): 40, start + dt.timedelta(33): 0}
+    rows = [sale(f"{i}{n:02}", day.isoformat()) for i, (day, count) in enumerate(counts.items(), 1) for n in range(count)]
+    dated = cleaning.dated(silver(spark, [(int(row[0]), *row[1:]) for row in rows]))
+    found = {row.sale_date: row for row in timeseries.unusual_sales_days(dated).collect()}
+    assert len(found) == 140 and {day for day, row in found.items() if row.is_unusual} == {start + dt.timedelta(70)}
+    assert found[start + dt.timedelta(33)].sales == 0 and found[start + dt.timedelta(70)].usual_sales == 12.5
+
+
+def test_customers_of_combined_months(spark):
+    rows = [sale(i, day, customer=who) for i, (day, who) in enumerate([
+        ("2022-11-03", 1), ("2022-12-30", 1), ("2022-12-31", 2), ("2023-01-01", 2), ("2023-05-05", 3), ("2023-05-06", None),
+    ])]
+    months = customers.monthly_customer_summaries(cleaning.dated(silver(spark, rows)))
+    across = {(r.month_a.month, r.month_b.month): (r.either_estimate, r.both_estimate) for r in customers.customers_across_months(months).collect()}
+    assert across == {(11, 12): (2, 1), (11, 1): (2, 0), (11, 5): (2, 0), (12, 1): (2, 1), (12, 5): (3, 0), (1, 5): (2, 0)}
+    years = customers.period_summaries(months, F.trunc("month", "year"))
+    assert [(r.estimate, r.month.year) for r in years.select("month", F.theta_sketch_estimate("customers").alias("estimate")).orderBy("month").collect()] == [(2, 2022), (2, 2023)]
+
+
+def test_large_sketches_stay_near_the_exact_numbers(spark):
+    bought = spark.range(150_000).selectExpr("id % 90000 AS customer_id", "IF(id < 75000, DATE'2023-01-05', DATE'2023-03-05') AS sale_date")
+    found = customers.customers_across_months(customers.monthly_customer_summaries(bought)).first()
+    assert abs(found.either_estimate - 90_000) <= 4500 and abs(found.both_estimate - 60_000) <= 4500
+
+
+@pytest.mark.parametrize("k", [1, 3, 5, 40])
+def test_segments_keep_their_promises(spark, k):
+    rng = random.Random(k)
+    points = [(rng.choice([3, 300]) + rng.randrange(9), rng.choice([1, 50]) + rng.randrange(3), Decimal(rng.choice([5, 9000]) + rng.randrange(40))) for _ in range(30)]
+    rows = [(i, *points[i % len(points)]) for i in range(90)]
+    table = spark.createDataFrame(rows, "customer_id long, recency_days int, frequency long, monetary decimal(20,2)")
+    found = {row.customer_id: row.segment for row in customers.customer_segments(table, k).collect()}
+    assert set(found) == set(range(90))
+    numbers = sorted(set(found.values()))
+    assert numbers == list(range(1, min(k, len(set(points))) + 1))
+    assert all(found[i] == found[i % len(points)] for i in found)  # equal points together
+    columns = [[float(row[c]) for row in rows] for c in (1, 2, 3)]
+    scaled = []
+    for column in columns:
+        mean = sum(column) / len(column)
+        spread = math.sqrt(sum((x - mean) ** 2 for x in column) / len(column))
+        scaled.append([(x - mean) / spread if spread else 0.0 for x in column])
+    place = dict(enumerate(zip(*scaled)))
+    members = {segment: [i for i in found if found[i] == segment] for segment in numbers}
+    centres = {segment: [sum(place[i][c] for i in own) / len(own) for c in range(3)] for segment, own in members.items()}
+    nearer = sum(min(math.dist(place[i], centre) for centre in centres.values()) < math.dist(place[i], centres[found[i]]) - 1e-9 for i in found)
+    assert nearer <= 0.01 * len(found)
+    spent = [sum(rows[i][3] for i in members[segment]) / len(members[segment]) for segment in numbers]
+    assert spent == sorted(spent, reverse=True)
