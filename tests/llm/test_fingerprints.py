@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import re
 
 import pytest
+import xxhash
 
 from vendalake.llm.fingerprints import close_fingerprints, fingerprint_report
 
@@ -43,6 +45,38 @@ def test_report_on_made_up_texts(spark):
     assert fingerprint_report(docs.limit(0)).count() == 0
 
 
+def plain_fingerprint(text):
+    """Votes of all neighbouring words, counted one by one."""
+    words = re.split(r"[ \t\n\x0b\f\r]+", text.lower())
+    votes = [0] * 64
+    for a, b in zip(words, [*words[1:], None]):
+        seed = 42
+        for word in (a, b):
+            seed = seed if word is None else xxhash.xxh64_intdigest(word.encode(), seed)
+        for bit in range(64):
+            votes[bit] += (len(a) + len(b or "")) * (1 if seed >> bit & 1 else -1)
+    return f"{sum(1 << bit for bit in range(64) if votes[bit] > 0):016x}"
+
+
+def test_fingerprints_equal_a_plain_count_of_votes(spark):
+    texts = ["One two  three\nTWO three", "é 🙂 word", "", "x", " lead and trail ", "a a a a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in fingerprint_report(docs).collect()}
+    assert {i: r.fingerprint for i, r in got.items()} == {i: plain_fingerprint(text) for i, text in enumerate(texts)}
+    assert {i: r.edited_fingerprint for i, r in got.items()} == {i: plain_fingerprint(text) for i, text in edited(dict(enumerate(texts))).items()}
+    for row in got.values():
+        others = {int(r.fingerprint, 16) for r in got.values()} - {int(row.fingerprint, 16)}
+        assert row.close_fingerprints == sum((int(row.fingerprint, 16) ^ other).bit_count() <= 3 for other in others)
+
+
+def test_different_texts_are_never_one_row(spark):
+    rows = [(None, "aaaa bbbb"), (None, "cccc dddd"), (5, "same start, end A"), (5, "same start, end B"), (5, "same start, end B"), (3, "next one here")]
+    got = fingerprint_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in got) == ["3", "5", "5", "None", "None"]
+    assert len({r.fingerprint for r in got}) == 5
+    assert len({r.near_next for r in got if r.doc_id == 5}) == 2
+
+
 @pytest.mark.parametrize("radius", [0, 3])
 def test_search_finds_every_close_fingerprint(spark, radius):
     rng = random.Random(radius)

@@ -61,62 +61,77 @@ def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3) -
     )
 
 
-def next_ids(ids: DataFrame) -> DataFrame:
-    """(doc_id, next_id) for distinct ``ids`` (doc_id) in descending order; the first follows the last.
-
-    The ids are cut into sorted ranges, and only the ranges' first ids, one row each, come together.
-    """
+def range_bounds(texts: DataFrame) -> list:
+    """The largest doc_id of each of as many ranges as there are shuffle partitions, in descending order."""
     order = F.col("doc_id").desc()
-    ranges = ids.repartitionByRange(order).withColumn("range", F.spark_partition_id()).checkpoint()
-    along, everywhere = Window.orderBy("range"), Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = ranges.groupBy("range").agg(F.max("doc_id").alias("id"))
-    after = firsts.select("range", F.coalesce(F.lead("id").over(along), F.first("id").over(everywhere)).alias("after"))
-    inside = F.lead("doc_id").over(Window.partitionBy("range").orderBy(order))
-    return ranges.withColumn("inside", inside).join(F.broadcast(after), "range").select("doc_id", F.coalesce("inside", "after").alias("next_id"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = texts.select("doc_id").where("doc_id IS NOT NULL").repartitionByRange(parts, order).withColumn("range", F.spark_partition_id())
+    return [row.first for row in ranges.groupBy("range").agg(F.max("doc_id").alias("first")).orderBy("range").collect()]
 
 
-def edited_texts(docs: DataFrame, following: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with ``edited``: the last third replaced by the start of the next document."""
-    third = F.floor(F.length("text") / 3)
-    wanted = docs.groupBy("doc_id").agg(F.max(third).alias("size")).join(following, "doc_id").select(F.col("next_id"), F.col("doc_id").alias("for_id"), "size")
-    starts = docs.join(wanted, docs["doc_id"] == wanted["next_id"]).select("for_id", F.left("text", F.col("size")).alias("start"))
-    one_start = starts.groupBy("for_id").agg(F.max("start").alias("start"))
-    kept = F.left("text", F.length("text") - third)
-    return docs.join(one_start, docs["doc_id"] == one_start["for_id"], "left").select(
-        "doc_id", "text", F.concat(kept, F.left("start", third)).alias("edited")
-    )
+def with_next(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, text) with those of the next document by descending doc_id; the first follows the last.
 
-
-def fingerprint_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    Rows are shuffled once, by range of doc_id. The first document of a range is also sent to the end of
+    the range before it, where it is only looked at. Rows without doc_id have no next document.
+    """
+    bounds = range_bounds(texts)
+    firsts = F.array(*map(F.lit, bounds)) if bounds else F.expr("array()")
+    own = F.size(F.filter(firsts, lambda first: first >= F.col("doc_id")))
+    before = F.when(F.col("doc_id").isin(bounds), F.when(own == 1, len(bounds)).otherwise(own - 1))
+    spread = -F.pmod(F.xxhash64("text"), F.lit(1024))  # rows without doc_id need no company
+    place = lambda part, is_guest: F.struct(part.cast("long").alias("range"), F.lit(is_guest).alias("is_guest"))
+    placed = texts.withColumn("place", F.explode(F.array_compact(F.array(
+        place(F.when(F.col("doc_id").isNull(), spread).otherwise(own), False), F.when(before.isNotNull(), place(before, True)),
+    )))).select("doc_id", "text", "place.*")
+    ranked = placed.withColumn("rank", F.dense_rank().over(Window.partitionBy("range").orderBy("is_guest", F.col("doc_id").desc())))
+    following = Window.partitionBy("range").orderBy("rank").rangeBetween(1, 1)
+    return ranked.select(
+        "doc_id", "text", "is_guest", F.max("doc_id").over(following).alias("next_id"), F.max("text").over(following).alias("next_text")
+    ).where("NOT is_guest").drop("is_guest")
+
+
+def close_counts(prints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, close): for distinct ``prints`` (fingerprint), how many others are at most ``radius`` bits apart."""
+    known = prints.select(F.col("fingerprint").alias("doc_id"), "fingerprint")
+    return close_fingerprints(known, known, radius).groupBy(F.col("query_id").alias("fingerprint")).agg(F.count_if(F.col("distance") > 0).alias("close"))
+
+
+def fingerprint_report(docs: DataFrame, radius: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """How fingerprints follow the text: each document's beside those of an edited copy and of the next document.
 
     Returns (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next). The edited copy has its last third replaced by the start of the next document
-    in descending doc_id; the first document follows the last. NULL texts count as empty.
+    near_next, close_fingerprints). The edited copy has its last third replaced by the start of the next document
+    in descending doc_id; the first document follows the last. ``close_fingerprints`` counts the
+    other fingerprints at most ``radius`` bits away, whatever their number of documents. NULL texts count as empty.
     Rows that repeat both doc_id and text give one row; where texts differ under one doc_id,
     each gets a row. Rows without doc_id have no next document and NULL where it is needed. Other
     columns are ignored, whatever their names; an empty table gives an empty result.
     """
     shared_folder(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    following = next_ids(texts.select("doc_id").where("doc_id IS NOT NULL").distinct()).checkpoint()
-    keys = ["doc_id", "n_chars", "edited_sha256"]
-    versions = edited_texts(texts, following).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+    third = F.floor(F.length("text") / 3)
+    edited = F.concat(F.left("text", F.length("text") - third), F.left("next_text", third))
+    keys = ["doc_id", "next_id", "version", "n_chars", "edited_sha256"]
+    versions = with_next(texts).withColumn("edited", edited).select(
+        "doc_id", "next_id", F.xxhash64("text").alias("version"), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         F.explode(F.array(
             F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
             F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")),
-        )).alias("version"),
-    ).select(*keys, "version.*")
+        )).alias("copy"),
+    ).select(*keys, "copy.*")
     prints = fingerprints(versions, [*keys, "is_edited"])
     both = prints.groupBy(*keys).agg(
         F.max(F.expr("IF(is_edited, NULL, fingerprint)")).alias("own"), F.max(F.expr("IF(is_edited, fingerprint, NULL)")).alias("edited")
     ).checkpoint()
     next_prints = both.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("own").alias("next"))
+    close = close_counts(both.select(F.col("own").alias("fingerprint")).distinct(), radius).withColumnRenamed("fingerprint", "own")
     text_form = lambda name: F.lower(F.lpad(F.hex(name), 16, "0"))
-    return both.join(following, "doc_id", "left").join(next_prints, "next_id", "left").select(
-        *keys, text_form("own").alias("fingerprint"), F.when(F.col("edited_sha256").isNotNull(), text_form("edited")).alias("edited_fingerprint"),
+    return both.join(next_prints, "next_id", "left").join(close, "own").select(
+        "doc_id", "n_chars", "edited_sha256", text_form("own").alias("fingerprint"),
+        F.when(F.col("edited_sha256").isNotNull(), text_form("edited")).alias("edited_fingerprint"),
         F.when(F.col("edited_sha256").isNotNull(), likeness("own", "edited")).alias("near_edited"), likeness("own", "next").alias("near_next"),
+        F.col("close").alias("close_fingerprints"),
     )
 
 
