@@ -37,10 +37,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group; documents without doc_id stay."""
-    groups = near_duplicates(docs, shingle=3, radius=2)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other"))
-    return docs.join(others, docs["doc_id"] == others["other"], "left_anti")
+    """One row of each group of near copies: that with the smallest doc_id; rows without one come last."""
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    groups = near_duplicates(rows.select("key", "row.text"), shingle=3, radius=2, id_column="key")
+    member = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    ids = rows.select("key", "row.doc_id").distinct()
+    first = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    keep = member.join(ids, "key").groupBy("component_id").agg(first.alias("key"))
+    return rows.dropDuplicates(["key"]).join(keep, "key", "left_semi").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
