@@ -31,3 +31,13 @@ def test_every_stage_takes_an_empty_table(spark, small_dir):
 def test_run(spark, small_dir):
     packed = run(spark, small_dir)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` <> 2048").count() <= 1
+
+
+def test_near_duplicates_go_by_row_and_not_by_id(spark):
+    """Rows made up for the test: copies under one id, under none, and different texts that share an id."""
+    a, b, c = (" ".join(f"{letter}{i * i % 97}" for i in range(300)) for letter in "abc")
+    rows = [(1, a), (1, a), (1, b), (2, b + "!"), (None, b), (None, c), (None, c), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "text", "'x' AS row", "1 AS key").repartition(3)
+    kept = dict(STAGES)["near_dedup"](spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((str(row.doc_id), row.text) for row in kept.collect()) == sorted([("1", a), ("1", b), ("None", c), ("7", None)], key=str)
