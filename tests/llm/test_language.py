@@ -70,3 +70,9 @@ def test_real_documents_keep_their_language(spark, small_dir):
 def test_long_texts_are_counted_whole():
     text = "abc de " * (CHARS_AT_ONCE // 5)
     assert np.array_equal(ngram_counts(text) > 0, ngram_counts("abc de abc") > 0) and ngram_counts(text).sum() > len(text)
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    texts = [f"{word} stands in text number {word * 3}" for word in ("ape", "bee", "cat", "dog", "eel", "fox", "gnu", "hen")]
+    labelled = spark.createDataFrame([(text, "en") for text in texts for _ in range(50)], "text string, lang string")
+    assert len(fit_languages(labelled, clusters=4, sample_size=6).centroids) == 4

@@ -127,10 +127,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     hashed = texts.withColumn("hash", short_hash(folded_sha256(F.col("text").cast("binary"))))
     hashed.join(marked.where("suspect").select("hash").distinct(), "hash", "left_semi").select(
         "doc_id", F.translate("text", string.ascii_uppercase, string.ascii_lowercase).alias("text")
-    ).write.parquet(folder)
-    suspects = spark.read.parquet(folder)
-    groups = suspects.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    verified = suspects.join(groups, "text").select("doc_id", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"))
+    ).write.parquet(f"{folder}/suspects")
+    suspects = spark.read.parquet(f"{folder}/suspects")
+    # Stored as well, so that the join finds both sides in files and can split a text with many copies.
+    suspects.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).write.parquet(f"{folder}/groups")
+    verified = suspects.join(spark.read.parquet(f"{folder}/groups"), "text").select("doc_id", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"))
     alone = marked.where("NOT suspect").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.col("sha256").alias("text_sha256")
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import pandas as pd
 import pyarrow as pa
 
+Frame = TypeVar("Frame", pd.DataFrame, pd.Series)
 
-def slices(frames: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+
+def slices(frames: Iterable[Frame], rows: int = 500) -> Iterator[Frame]:
     """The same rows in frames of at most ``rows``; at the end, memory no longer used is given back.
 
     A text's words or ids take many times its own memory, and workers live on between tasks.

@@ -108,7 +108,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_size: int = 400
     """Learn from ``labelled`` (text, lang); rows without a language or text are left out.
 
     The n-grams' weights come from all rows. The centroids come from a sample of at most
-    ``sample_size`` texts of each language, chosen by hash. The driver gets one weight for each
+    ``sample_size`` different texts of each language, chosen by hash. The driver gets one weight for each
     n-gram place and ``clusters`` vectors for each language.
     """
     rows = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
@@ -116,9 +116,9 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_size: int = 400
     held = np.array([r.texts for r in counts.orderBy("place").collect()] or [0] * (SIZE + 1))
     idf = np.log((1 + held[0]) / (1 + held[1:])) + 1
     # One row for each language: small enough for every executor.
-    share = rows.groupBy("lang").agg((F.lit(2.0 * sample_size) / F.count(F.lit(1))).alias("share"))
+    share = rows.groupBy("lang").agg((F.lit(2.0 * sample_size) / F.approx_count_distinct("text")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    drawn = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).withColumn("draw", draw)
+    drawn = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text").distinct().withColumn("draw", draw)
     order = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = drawn.withColumn("place", order).where(F.col("place") <= sample_size).select("lang", "text")
     found = sample.groupBy("lang").applyInPandas(lambda texts: cluster(idf, clusters, texts), "lang string, centroid array<float>")
@@ -140,8 +140,8 @@ def identify(text: Column, model: LanguageModel, reject_below: float = 0.1, reje
     @F.pandas_udf("lang string, score double, rejected boolean")
     def nearest(texts: pd.Series) -> pd.DataFrame:
         found = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            vectors = unit_vectors(texts.iloc[start : start + TEXTS_AT_ONCE], model.idf)
+        for some in slices([texts], TEXTS_AT_ONCE):
+            vectors = unit_vectors(some, model.idf)
             cosines = np.column_stack([np.full(len(vectors), -1.0), vectors @ model.centroids.T])
             best = np.where(vectors.any(axis=1), cosines.argmax(axis=1), 0)
             score = np.clip(np.where(best > 0, cosines.max(axis=1), 0), 0, 1).astype(float)
