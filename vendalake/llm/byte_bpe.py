@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendalake.llm.frames import slices
+from vendalake.llm.frames import give_back_memory, slices
 from vendalake.llm.word_tokens import WordCache
 from vendalake.sources.tables import read_table
 
@@ -200,6 +200,7 @@ def there_and_back(path: str, frames: Iterable[pd.DataFrame]) -> Iterator[pd.Dat
             "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in bpe.decode(ids)],
         })
     bpe.forget()
+    give_back_memory()
 
 
 def round_trip(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake.llm.blocks import block_keys, by_group, groups, tiles
+from vendalake.llm.frames import slices
 from vendalake.llm.graph import smallest_labels
 from vendalake.operators.graph import connected_components
 from vendalake.session import shared_folder
@@ -59,7 +60,8 @@ def simhash(text: Column, shingle: int) -> Column:
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_fingerprint(x, shingle) for x in texts], dtype=np.uint64).astype(np.int64)
+        found = [text_fingerprint(x, shingle) for some in slices([texts]) for x in some]
+        return pd.Series(found, dtype=np.uint64).astype(np.int64)
 
     return fingerprint(text.cast("binary"))
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vendalake.llm.frames import slices
+from vendalake.llm.frames import give_back_memory, slices
 from vendalake.llm.word_tokens import KEPT_WORDS, WordTokenizer
 from vendalake.session import job_folder
 from vendalake.sources.tables import read_table
@@ -40,6 +40,7 @@ def encode_partition(path: str, end_id: int, kept_words: int, frames: Iterable[p
         before += int(sizes.sum())
         yield pd.DataFrame({"part": frame["part"], "doc_id": frame["doc_id"], "ids": ids, "doc_tokens": sizes, "place": places})
     tokenizer.forget()
+    give_back_memory()
 
 
 def packed_pieces(
