@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -156,3 +157,30 @@ def test_segments_keep_their_promises(spark, k):
     assert nearer <= 0.01 * len(found)
     spent = [sum(rows[i][3] for i in members[segment]) / len(members[segment]) for segment in numbers]
     assert spent == sorted(spent, reverse=True)
+
+
+def test_region_forecasts_know_only_the_past(spark):
+    rng = random.Random(4)
+    rows = [
+        sale(i, f"{2022 + i % 30 // 12}-{i % 30 % 12 + 1:02}-15", amount=str(rng.randrange(50, 150)), region=rng.choice(["Sul", "Norte", "??", None]))
+        for i in range(600)
+    ]
+    rows = [row for row in rows if not (row[1] == "2023-02-15" and row[8] == "Sul")]
+
+    def backtest(rows):
+        return {(r.region, r.target_month, r.horizon): r for r in timeseries.region_forecast_backtest(cleaning.dated(silver(spark, rows))).collect()}
+
+    found = backtest(rows)
+    assert len(found) == 3 * 12 * 3
+    revenue = {}
+    for _, day, _, _, _, _, amount, _, region in rows:
+        key = (region if region in ("Sul", "Norte") else "other", int(day[:4]) * 12 + int(day[5:7]))
+        revenue[key] = revenue.get(key, 0) + int(amount)
+    for (region, target, horizon), row in found.items():
+        month = target.year * 12 + target.month
+        past = [revenue.get((region, m), 0) for m in range(max(2022 * 12 + 1, month - horizon - 11), month - horizon + 1)]
+        assert float(row.forecast) == statistics.median(past)
+        assert (row.actual, row.naive) == (revenue.get((region, month), 0), revenue.get((region, month - horizon), 0))
+    assert sum(abs(r.forecast - r.actual) for r in found.values()) <= sum(abs(r.naive - r.actual) for r in found.values())
+    later = backtest([(*row[:6], "9999.00", *row[7:]) if row[1] >= "2024-03" else row for row in rows])
+    assert all(later[key].forecast == row.forecast for key, row in found.items() if key[1] <= dt.date(2024, 3, 1))
