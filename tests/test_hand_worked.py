@@ -184,3 +184,15 @@ def test_region_forecasts_know_only_the_past(spark):
     assert sum(abs(r.forecast - r.actual) for r in found.values()) <= sum(abs(r.naive - r.actual) for r in found.values())
     later = backtest([(*row[:6], "9999.00", *row[7:]) if row[1] >= "2024-03" else row for row in rows])
     assert all(later[key].forecast == row.forecast for key, row in found.items() if key[1] <= dt.date(2024, 3, 1))
+
+
+def test_purchase_sequences_need_later_days(spark):
+    bought = [
+        (1, 10, "2023-01-01"), (1, 20, "2023-01-01"), (1, 10, "2023-01-05"), (1, 30, "2023-01-09"),
+        (2, 20, "2023-02-01"), (2, 10, "2023-02-02"), (2, 30, "2023-02-02"), (3, 10, "2023-03-01"), (4, None, "2023-03-01"),
+    ]
+    rows = [sale(i, day, customer=who, product=what) for i, (who, what, day) in enumerate(bought)]
+    got = sorted(customers.purchase_sequences(silver(spark, rows), 0.6).collect(), key=str)
+    assert [tuple(row) for row in got] == [(20, 10, None, 2, 1.0), (20, 30, None, 2, 1.0)]
+    every = {tuple(row)[:4] for row in customers.purchase_sequences(silver(spark, rows), 0.1).collect()}
+    assert every == {(10, 10, None, 1), (10, 30, None, 1), (20, 10, None, 2), (20, 30, None, 2), (10, 10, 30, 1), (20, 10, 30, 1)}

@@ -161,6 +161,44 @@ def products_bought_together(silver: DataFrame) -> DataFrame:
     )
 
 
+def purchase_sequences(silver: DataFrame, least_share: float = 0.05) -> DataFrame:
+    """Sequences of two or three products that customers buy on different days, one after another.
+
+    A sequence is listed if at least ``least_share`` of all customers follow it. ``follow_rate`` is the share
+    of those who followed it up to its last product. Each part of such a sequence is followed by as
+    many customers at least, so rare products and pairs are left out before the next step; what is
+    left for one customer is bounded by the number of common products. For the third product it is
+    enough to know the first day on which the second one followed the first.
+    """
+    shared_folder(silver.sparkSession)
+    held = silver.select("customer_id", "product_id", "sale_date").dropna().groupBy("customer_id", "product_id").agg(
+        F.collect_set("sale_date").alias("days")
+    ).checkpoint()
+    everyone = held.agg(F.count_distinct("customer_id")).scalar()
+
+    def common(rows: DataFrame, products: list[str]) -> DataFrame:
+        return rows.groupBy(*products).agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") / everyone >= least_share).checkpoint()
+
+    bought = lambda name: held.select("customer_id", F.col("product_id").alias(name), F.col("days").alias(f"{name}_days"))
+    ones = common(bought("first_product"), ["first_product"])
+    first = bought("first_product").join(ones.select("first_product"), "first_product", "left_semi")
+    later = lambda name: bought(name).join(ones.select(F.col("first_product").alias(name)), name, "left_semi")
+    after = lambda days, day: F.array_min(F.filter(days, lambda x: x > day))
+    followed = first.join(later("second_product"), "customer_id").select(
+        "customer_id", "first_product", "second_product", after("second_product_days", F.array_min("first_product_days")).alias("day")
+    ).where("day IS NOT NULL")
+    two = ["first_product", "second_product"]
+    pairs = common(followed, two)
+    longer = followed.join(pairs.select(*two), two, "left_semi").join(later("third_product"), "customer_id").where(F.array_max("third_product_days") > F.col("day"))
+    triples = common(longer, [*two, "third_product"])
+    rate = F.col("customers") / F.col("before")
+    return (
+        pairs.join(ones.withColumnRenamed("customers", "before"), "first_product").withColumn("third_product", F.lit(None).cast("long"))
+        .unionByName(triples.join(pairs.withColumnRenamed("customers", "before"), two))
+        .select(*two, "third_product", "customers", rate.alias("follow_rate"))
+    )
+
+
 def monthly_customer_summaries(dated_silver: DataFrame, lg_entries: int = 14) -> DataFrame:
     """(month, customers): for each calendar month a Theta sketch of who bought, of bounded size.
 

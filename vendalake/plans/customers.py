@@ -170,3 +170,24 @@ CUSTOMERS_ENTERED_TWICE_SQL = (
     "groups AS (SELECT a AS customer_id, min(b) AS group_id FROM reached GROUP BY a)\n"
     "SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"
 )
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str, least_share: float = 0.05) -> DataFrame:
+    """Products that customers buy one after another on later days, to time follow-up offers."""
+    return customers.purchase_sequences(_silver(spark, source_dir), least_share)
+
+
+#: Joins every purchase with all later ones; products that too few customers buy are left out before.
+PURCHASE_SEQUENCES_SQL = (
+    WITH_SILVER
+    + ", bought AS (SELECT DISTINCT customer_id AS c, product_id AS p, sale_date AS d FROM dated WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),"
+    " everyone AS (SELECT count(DISTINCT c) AS n FROM bought),"
+    " ones AS (SELECT p, count(DISTINCT c) AS n FROM bought GROUP BY p HAVING count(DISTINCT c) / (SELECT n FROM everyone) >= 0.05),"
+    " b AS (SELECT * FROM bought WHERE p IN (SELECT p FROM ones)),"
+    " pairs AS (SELECT x.p AS p1, y.p AS p2, count(DISTINCT x.c) AS n FROM b x JOIN b y ON x.c = y.c AND x.d < y.d GROUP BY ALL),"
+    " triples AS (SELECT x.p AS p1, y.p AS p2, z.p AS p3, count(DISTINCT x.c) AS n FROM b x JOIN b y ON x.c = y.c AND x.d < y.d "
+    "JOIN b z ON y.c = z.c AND y.d < z.d GROUP BY ALL)\n"
+    "SELECT p1 AS first_product, p2 AS second_product, NULL::BIGINT AS third_product, pairs.n AS customers, pairs.n / ones.n AS follow_rate "
+    "FROM pairs JOIN ones ON p = p1 WHERE pairs.n / (SELECT n FROM everyone) >= 0.05 UNION ALL "
+    "SELECT p1, p2, p3, t.n, t.n / pairs.n FROM triples t JOIN pairs USING (p1, p2) WHERE t.n / (SELECT n FROM everyone) >= 0.05"
+)
