@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import string
 from collections.abc import Iterable
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -141,14 +140,14 @@ def grown(nodes: DataFrame, levels: int) -> list[DataFrame]:
     passes = [nodes.checkpoint()]
     while len(passes) == 1 or not passes[-1].where("size > 1").isEmpty():
         blocks = passes[-1].select("tree", "size", "place", "digest").groupBy("tree", block_of("place", levels))
-        passes.append(blocks.applyInPandas(partial(block_root, levels), "tree string, size long, place long, digest string").checkpoint())
+        passes.append(blocks.applyInPandas(lambda block: block_root(levels, block), "tree string, size long, place long, digest string").checkpoint())
     return passes
 
 
 def descend(nodes: DataFrame, above: DataFrame, levels: int) -> DataFrame:
     """``nodes`` with ``path`` and ``subroot``, which their blocks' roots in ``above`` have already."""
     schema = StructType([*nodes.schema, above.schema["subroot"], above.schema["path"]])
-    return by_block(nodes, above, levels).applyInPandas(partial(block_paths, levels), schema)
+    return by_block(nodes, above, levels).applyInPandas(lambda block, root: block_paths(levels, block, root), schema)
 
 
 def by_block(nodes: DataFrame, above: DataFrame, levels: int) -> PandasCogroupedOps:
@@ -186,7 +185,7 @@ def manifest(
     for nodes in reversed(leaves[1:-1]):
         above = descend(nodes, above, levels)
     proofs = by_block(leaves[0], above, levels).applyInPandas(
-        partial(block_proofs, levels), "id string, leaf string, subroot string, root string, proof string, folded_root string"
+        lambda block, root: block_proofs(levels, block, root), "id string, leaf string, subroot string, root string, proof string, folded_root string"
     )
     return proofs.withColumn("id", F.col("id").cast(docs.schema[id_column].dataType))
 
