@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = [
     "legacy_sales",
+    "checked_sales",
     "lake_sales",
     "legacy_sale_changes",
     "customer_master",

@@ -4,12 +4,15 @@ The silver rule in SQL: strict ISO dates (exactly ``yyyy-MM-dd``, a real day), t
 first row per sale id by the survivor order, NULLs last.
 """
 
-PARSED_EXTRACT_SQL = """
+# The day that a text names by the strict rule, else NULL.
+STRICT_DATE_VALUE_SQL = (
+    "CASE WHEN length(sale_date) = 10 AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND substr(sale_date, 1, 4) <> '0000' THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END"
+)
+
+PARSED_EXTRACT_SQL = f"""
 SELECT sale_id,
-       CASE WHEN length(sale_date) = 10
-             AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-             AND substr(sale_date, 1, 4) <> '0000'
-            THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS sale_date,
+       {STRICT_DATE_VALUE_SQL} AS sale_date,
        product_id, customer_id, quantity, unit_price, amount, seller_id, region,
        extracted_at, sale_date AS raw_sale_date
 FROM legacy_sales

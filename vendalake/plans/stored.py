@@ -1,4 +1,5 @@
-"""Tables stored for others to read: the silver snapshot and the wide table for dashboards."""
+"""Tables stored for others to read: the silver snapshot, the wide table for dashboards and the
+sales consolidated from every source."""
 
 from __future__ import annotations
 
@@ -6,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake import schema
+from vendalake.functions.dates import add_date_parts
 from vendalake.operators import cleaning
-from vendalake.plans.sqlparts import WITH_SILVER
-from vendalake.session import job_folder
-from vendalake.sources.lake import rebalance
-from vendalake.sources.tables import read_customers, read_extract, read_products, read_sellers
+from vendalake.operators.changes import UPSERT_OPS
+from vendalake.operators.versions import newest_versions
+from vendalake.plans.sqlparts import LOADABLE_SQL, STRICT_DATE_VALUE_SQL, WITH_SILVER
+from vendalake.session import job_folder, shared_folder
+from vendalake.sources.lake import partitioned_write, rebalance
+from vendalake.sources.tables import (
+    read_changes, read_customers, read_extract, read_lake_rows, read_products, read_sellers, read_table,
+)
 
 SNAPSHOT_DDL = schema.EXTRACT_DDL.replace("sale_date STRING", "sale_date DATE") + ", sale_year INT, sale_month INT"
 
@@ -66,3 +72,39 @@ ENRICHED_SALES_SQL = (
     "city AS customer_city FROM silver s LEFT JOIN product_master USING (product_id) LEFT JOIN seller_master USING (seller_id) "
     "LEFT JOIN customer_master c ON s.customer_id = c.customer_id"
 )
+
+
+CONSOLIDATED_COLUMNS = schema.SALE_COLUMNS + ["source", "known_since"]
+
+
+def consolidated_sales(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Build one current sales table from the lake, both extracts and the change feed.
+
+    ``<folder>/sales`` holds the newest version of every sale, partitioned by sale year, month and
+    day. A deleted sale has no row. A sale whose newest version is not loadable is set aside whole in
+    ``<folder>/set_aside``, with the rules that it breaks; its older versions do not return.
+    """
+    folder = folder or job_folder(spark, "consolidated_sales")
+    extracts = [read_extract(spark, source_dir), read_table(spark, source_dir, "checked_sales", schema.EXTRACT_DDL)]
+    shared_folder(spark)
+    newest = newest_versions(read_lake_rows(spark, source_dir), extracts, read_changes(spark, source_dir)).checkpoint()
+    present = newest.where((F.col("source") != "changes") | F.col("op").isin(*UPSERT_OPS))
+    present.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{folder}/set_aside")
+    loadable = add_date_parts(present.where(F.size("reasons") == 0).select(*CONSOLIDATED_COLUMNS))
+    partitioned_write(loadable, f"{folder}/sales", mode="overwrite")
+    return spark.read.schema(loadable.schema).parquet(f"{folder}/sales").select(*CONSOLIDATED_COLUMNS)
+
+
+_VALUES_SQL = "product_id, customer_id, quantity, unit_price, amount, seller_id, region"
+
+CONSOLIDATED_SALES_SQL = (
+    "WITH pulled AS (SELECT * FROM legacy_sales UNION ALL SELECT * FROM checked_sales),\n"
+    f"versions AS (SELECT sale_id, {STRICT_DATE_VALUE_SQL} AS sale_date, {_VALUES_SQL}, 'changes' AS source, "
+    "changed_at AS known_since, 1 AS place, change_id, upper(op) AS op FROM legacy_sale_changes UNION ALL "
+    f"SELECT sale_id, {STRICT_DATE_VALUE_SQL}, {_VALUES_SQL}, 'extract', extracted_at, 2, NULL, 'U' FROM pulled UNION ALL "
+    f"SELECT sale_id, sale_date, {_VALUES_SQL}, 'lake', CAST(processed_on AS TIMESTAMP), 3, NULL, 'U' FROM lake_sales),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY known_since DESC NULLS LAST, place, "
+    "change_id DESC NULLS LAST, sale_date NULLS LAST, product_id NULLS LAST, customer_id NULLS LAST, quantity NULLS LAST, "
+    "unit_price NULLS LAST, amount NULLS LAST, seller_id NULLS LAST, region NULLS LAST) AS rn FROM versions)\n"
+    f"SELECT sale_id, sale_date, {_VALUES_SQL}, source, known_since FROM ranked WHERE rn = 1 AND op IN ('I', 'U') AND {LOADABLE_SQL}"
+)
