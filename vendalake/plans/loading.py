@@ -21,7 +21,7 @@ from vendalake import schema
 from vendalake.operators import changes, cleaning, reports
 from vendalake.plans.sqlparts import LOADABLE_SQL, SILVER_SQL, label_sql, ratio_sql
 from vendalake.session import job_folder, shared_folder, unique_table_name
-from vendalake.sources import lake, sale_index
+from vendalake.sources import lake
 from vendalake.sources.tables import read_changes, read_extract, read_lake_rows, read_table
 
 log = logging.getLogger(__name__)
@@ -240,35 +240,32 @@ def rewrite_sales(
     table: str,
     touched: DataFrame,
     replacements: DataFrame,
-    index_path: str | None = None,
+    search_days: DataFrame | None = None,
 ) -> None:
     """Replace every lake row of the ``touched`` sale ids by ``replacements`` (lake rows; a
     touched sale without a replacement is removed), rewriting only the day partitions that
     held or will hold those sales. Days left without rows are dropped.
 
-    With ``index_path`` (see ``vendalake.sources.sale_index``) the days holding the touched
-    sales come from the index and only those days are read from the lake; without it the
-    lake is scanned for them. The touched days are overwritten while they are read: Spark puts the
-    new files in place when all are written. Running it again with the same inputs leaves the same table and index, so a
-    retried step is harmless.
+    ``search_days`` lists the days that may hold the touched sales, and only those are searched for
+    them; without it the whole lake is. The touched days are overwritten while they are read: Spark
+    puts the new files in place when all are written. Running it again with the same inputs leaves the
+    same table, so a retried step is harmless.
     """
     shared_folder(spark)
     current = lake.lake_scan(spark, table)
     touched = touched.select("sale_id").distinct().checkpoint(eager=True)
     parts = schema.PARTITION_COLUMNS
-    if index_path:
-        held = sale_index.lookup_days(spark, index_path, touched)
-    else:
-        held = current.join(touched, "sale_id", "left_semi").select(*parts)
-    days = held.unionByName(replacements.select(*parts)).distinct().checkpoint(eager=True)
+    searched = current if search_days is None else current.where(lake.days_filter(search_days))
+    held = searched.join(touched, "sale_id", "left_semi").select(*parts)
+    days = held.unionByName(replacements.select(*parts)).distinct()
+    # Aliases give the stored list columns of its own, so that it can be joined with the lake again.
+    days = days.select(*[F.col(c).alias(c) for c in parts]).checkpoint(eager=True)
     # Only the touched day folders are read (a partition filter over a calendar-bounded list).
     kept = current.where(lake.days_filter(days)).join(touched, "sale_id", "left_anti")
     rewritten = kept.unionByName(replacements.select(*schema.LAKE_COLUMNS))
     emptied = days.join(rewritten.select(*parts).distinct(), parts, "left_anti").checkpoint(eager=True)
     lake.overwrite_partitions(rewritten, table)
     lake.drop_days(spark, table, emptied)
-    if index_path:
-        sale_index.update_index(spark, index_path, touched, replacements)
 
 
 _LAST_EVENT_SQL = (

@@ -1,12 +1,10 @@
-"""Where each sale lives in the lake: a small (sale id -> day partition) index.
+"""Where each sale lay in a lake table when an index of it was built: (sale id, day) pairs.
 
-Merging changed sales into the lake needs the days that currently hold them. Scanning the
-lake for that would read every partition on every merge; the index answers it by reading
-only the hash buckets of the changed ids. It is a Parquet folder partitioned by
-``bucket = pmod(xxhash64(sale_id), buckets)``; a lookup joins the changed ids' buckets
-(a list of at most ``buckets`` rows, broadcast) so that Spark prunes every other bucket
-folder. Removed sales leave a row with NULL days (a tombstone), so that a bucket never
-has to be emptied.
+A stream of changes needs the days that hold the changed sales, and scanning the lake for them
+would read every partition on every batch. The index is written once and never changed: the days
+that a sale moves to later are in the stream's own state. It is a Parquet folder partitioned by
+``bucket``, a hash of the sale id, and its number of buckets grows with the lake. A lookup reads only
+the buckets of the ids that it is asked for.
 """
 
 from __future__ import annotations
@@ -16,26 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake import schema
-from vendalake.session import shared_folder
 
-INDEX_DDL = "sale_id BIGINT, sale_year INT, sale_month INT, sale_day INT, bucket INT"
-DEFAULT_BUCKETS = 64
+INDEX_DDL = "sale_id BIGINT, sale_year INT, sale_month INT, sale_day INT, buckets INT, bucket INT"
+ROWS_PER_BUCKET = 10_000_000
 
 
 def bucket_of(sale_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(sale_id), F.lit(buckets)).cast("int")
 
 
-def _entries(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.select("sale_id", *schema.PARTITION_COLUMNS).distinct().withColumn(
-        "bucket", bucket_of(F.col("sale_id"), buckets)
-    )
-
-
-def build_index(lake_rows: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def build_index(lake_rows: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Write the index of every (sale id, day) pair of the lake rows, replacing any old one."""
-    entries = _entries(lake_rows, buckets)
-    entries.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    buckets = lake_rows.count() // rows_per_bucket + 1
+    entries = lake_rows.select("sale_id", *schema.PARTITION_COLUMNS).withColumns(
+        {"buckets": F.lit(buckets), "bucket": bucket_of(F.col("sale_id"), buckets)}
+    )
+    entries.distinct().hint("rebalance", "bucket").write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
 
 
 def index_exists(spark: SparkSession, path: str) -> bool:
@@ -49,48 +43,12 @@ def index_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INDEX_DDL).parquet(path)
-
-
-def lookup_days(spark: SparkSession, path: str, sale_ids: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The day partitions currently holding any of ``sale_ids``."""
+def lookup_days(spark: SparkSession, path: str, sale_ids: DataFrame) -> DataFrame:
+    """The day partitions that held any of ``sale_ids`` when the index was built."""
+    index = spark.read.schema(INDEX_DDL).parquet(path)
+    stored = index.select("buckets").first()
+    buckets = stored.buckets if stored else 1
     ids = sale_ids.select("sale_id").distinct().withColumn("bucket", bucket_of(F.col("sale_id"), buckets))
-    touched_buckets = ids.select("bucket").distinct()
-    entries = read_index(spark, path).join(F.broadcast(touched_buckets), "bucket", "left_semi")
-    return (
-        entries.join(ids, ["bucket", "sale_id"], "left_semi")
-        .where(F.col("sale_day").isNotNull())
-        .select(*schema.PARTITION_COLUMNS)
-        .distinct()
-    )
-
-
-def update_index(
-    spark: SparkSession,
-    path: str,
-    sale_ids: DataFrame,
-    replacements: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Point ``sale_ids`` at the days of their ``replacements`` (or at nothing when they have
-    none), rewriting only the touched buckets. Repeating it gives the same index."""
-    ids = sale_ids.select("sale_id").distinct().withColumn("bucket", bucket_of(F.col("sale_id"), buckets))
-    touched_buckets = ids.select("bucket").distinct()
-    current = read_index(spark, path).join(F.broadcast(touched_buckets), "bucket", "left_semi")
-    kept = current.join(ids, ["bucket", "sale_id"], "left_anti")
-    placed = _entries(replacements, buckets)
-    removed = ids.join(placed.select("sale_id"), "sale_id", "left_anti").select(
-        "sale_id",
-        *[F.lit(None).cast("int").alias(c) for c in schema.PARTITION_COLUMNS],
-        "bucket",
-    )
-    shared_folder(spark)
-    new = kept.unionByName(placed).unionByName(removed).checkpoint(eager=True)
-    (
-        new.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    # At most one row per bucket is broadcast; Spark then skips the other buckets' folders.
+    entries = index.join(F.broadcast(ids.select("bucket").distinct()), "bucket", "left_semi")
+    return entries.join(ids, ["bucket", "sale_id"], "left_semi").select(*schema.PARTITION_COLUMNS).distinct()

@@ -26,13 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from vendalake import schema
+from vendalake.functions.dates import add_date_parts, strict_iso_date
 from vendalake.operators import changes, cleaning
 from vendalake.plans.loading import rewrite_sales
 from vendalake.session import job_folder
 from vendalake.sources import lake, sale_index
 from vendalake.sources.tables import read_lake_rows, stream_path
 from vendalake.streaming import daily
-from vendalake.streaming.state import best_per_key
+from vendalake.streaming.state import best_per_key, rocksdb_state
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +58,17 @@ def changes_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def surviving_pulls(stream: DataFrame) -> DataFrame:
-    """Per sale id, the surviving pull so far (earliest ``extracted_at``), dates parsed."""
+def surviving_pulls(stream: DataFrame, with_days: bool = False) -> DataFrame:
+    """Per sale id, the surviving pull so far (earliest ``extracted_at``), dates parsed; ``with_days``
+    adds the dates of all its pulls as ``seen``."""
     parsed = cleaning.parse_sale_date(stream, keep_raw="raw_sale_date")
-    return best_per_key(parsed, "sale_id", PULL_ORDER, PULL_COLUMNS)
+    return best_per_key(parsed, "sale_id", PULL_ORDER, PULL_COLUMNS, seen=F.col("sale_date") if with_days else None)
+
+
+def seen_days(batch: DataFrame) -> DataFrame:
+    """The day partitions that any version of the batch's sales ever belonged to."""
+    dates = batch.select(F.explode("seen").alias("sale_date")).distinct()
+    return add_date_parts(dates).select(*schema.PARTITION_COLUMNS)
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
@@ -98,13 +106,14 @@ class StreamJob:
     def start(self, trigger: dict | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` as for ``DataStreamWriter.trigger`` (for example
         ``{"processingTime": "1 minute"}`` to run continuously)."""
-        return (
+        writer = (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.handle)
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with rocksdb_state(self.updates.sparkSession):
+            return writer.start()
 
     def run_available(self) -> DataFrame:
         """Process everything available now, stop, and return the result."""
@@ -147,7 +156,7 @@ def stream_daily_sales(
 def open_stream_lake(
     spark: SparkSession, folder: str, job: str, seed: DataFrame | None = None
 ) -> tuple[str, str]:
-    """The lake table and sale index a streaming job keeps under ``folder``.
+    """The lake table that a streaming job keeps under ``folder``, and the index of its first rows.
 
     The table is external over ``<folder>/table`` with a name derived from the folder, so a
     restarted driver (with a fresh catalog) finds the rows committed before the stop. On
@@ -201,24 +210,25 @@ def lake_ingest_job(
     """
     folder = folder or job_folder(spark, "stream_lake_ingest")
     on = _run_date(spark, on)
-    table, index_path = open_stream_lake(spark, folder, "stream_lake_ingest")
+    table, _ = open_stream_lake(spark, folder, "stream_lake_ingest")
     quarantine_path = f"{folder}/quarantine"
     _empty_versions(spark, quarantine_path, QUARANTINE_DDL)
     stream = extract_stream(spark, stream_path(source_dir, "legacy_sales"), max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaning.stamp_load_columns(batch, on).withColumn("reasons", schema.broken_rules()).persist()
+        batch = batch.persist()
+        rows = cleaning.stamp_load_columns(batch.drop("seen"), on).withColumn("reasons", schema.broken_rules())
         try:
             # Of a loadable sale the quarantine gets the id only, which ends an earlier stay there.
             refused = F.size("reasons") > 0
             details = [F.when(refused, F.col(c)).alias(c) for c in rows.columns if c not in ("sale_id", "reasons")]
             write_version(rows.select("sale_id", *details, "reasons"), quarantine_path, batch_id)
             accepted = rows.where(~refused).select(*schema.LAKE_COLUMNS)
-            rewrite_sales(spark, table, rows.select("sale_id"), accepted, index_path)
+            rewrite_sales(spark, table, rows.select("sale_id"), accepted, seen_days(batch))
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
-    return StreamJob(surviving_pulls(stream), folder, handle, lambda: lake.lake_scan(spark, table))
+    return StreamJob(surviving_pulls(stream, with_days=True), folder, handle, lambda: lake.lake_scan(spark, table))
 
 
 def stream_lake_ingest(
@@ -244,7 +254,8 @@ def change_upsert_job(
     The state store keeps each sale's last event (greatest ``changed_at``, then
     ``change_id``), so an older event arriving late never overrides a newer one, and a
     redelivered event changes nothing. Each batch rewrites the days of the sales whose last
-    event changed. Events whose row breaks the contract are written to ``rejected``.
+    event changed: those of its events, from the state, and those of the rows that the table
+    started with, from an index written once. Events whose row breaks the contract are written to ``rejected``.
     The job's result is the lake table's rows.
     """
     folder = folder or job_folder(spark, "stream_change_upsert")
@@ -256,19 +267,23 @@ def change_upsert_job(
     events = changes.normalize_ops(
         changes_stream(spark, stream_path(source_dir, "legacy_sale_changes"), max_files_per_trigger)
     )
-    last = best_per_key(events, "sale_id", ["changed_at", "change_id"], list(events.columns), descending=True)
+    last = best_per_key(
+        events, "sale_id", ["changed_at", "change_id"], events.columns, descending=True, seen=strict_iso_date("sale_date")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upserts = changes.upsert_rows(batch, on).persist()
+        batch = batch.persist()
+        upserts = changes.upsert_rows(batch, on)
         try:
             rejected = upserts.where(F.size("reasons") > 0).select(
                 "change_id", "sale_id", "op", "changed_at", "reasons"
             )
             write_version(rejected, rejected_path, batch_id)
             accepted = upserts.where(F.size("reasons") == 0).select(*schema.LAKE_COLUMNS)
-            rewrite_sales(spark, table, batch.select("sale_id"), accepted, index_path)
+            held = seen_days(batch).unionByName(sale_index.lookup_days(spark, index_path, batch))
+            rewrite_sales(spark, table, batch.select("sale_id"), accepted, held)
         finally:
-            upserts.unpersist()
+            batch.unpersist()
 
     return StreamJob(last, folder, handle, lambda: lake.lake_scan(spark, table))
 
