@@ -9,10 +9,11 @@ def smallest_labels(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     """For nodes 0..count-1 linked by left[i]-right[i]: the smallest node each one reaches."""
     labels = np.arange(count)
     while True:
-        lower = labels.copy()
-        np.minimum.at(lower, left, labels[right])
-        np.minimum.at(lower, right, labels[left])
-        lower = lower[lower]
-        if np.array_equal(lower, labels):
+        a, b = labels[left], labels[right]
+        apart = a != b
+        if not apart.any():
             return labels
-        labels = lower
+        left, right = left[apart], right[apart]
+        np.minimum.at(labels, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while not np.array_equal(lower := labels[labels], labels):
+            labels = lower
