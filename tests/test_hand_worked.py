@@ -105,6 +105,12 @@ def test_customers_entered_twice_and_what_matched(spark):
     assert customers.match_groups(customers.customer_matches(table.where("customer_id = 8"))).collect() == []
 
 
+def test_no_task_gets_the_shortened_names_of_all_customers(spark):
+    table = spark.createDataFrame([(1, "Maria Aparecida", None, "Rio")], "customer_id long, customer_name string, email string, city string")
+    plan = customers.customer_matches(table)._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin" in line and "rest#" in line for line in plan.splitlines())
+
+
 def test_spikes_are_unusual_but_not_busy_mondays_or_one_empty_day(spark):
     start = dt.date(2023, 1, 2)
     counts = {start + dt.timedelta(i): (12 if i % 7 == 0 else 4) + i % 2 for i in range(140)}

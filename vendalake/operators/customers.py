@@ -260,8 +260,9 @@ def customer_matches(customers: DataFrame, long_name: int = 12) -> DataFrame:
     shorter = F.transform(F.sequence(F.lit(1), size), lambda i: F.concat(F.left("name", i - 1), F.substr("name", i + 1)))
     keyed = names.withColumn("rest", F.explode(F.array_distinct(F.array_append(shorter, F.col("name"))))).checkpoint()
     other = keyed.select("city", "rest", F.col("name").alias("other_name"), F.col("customer_id").alias("same_as"))
+    # Spark takes these rows for as few as the names, and would give every task all of them.
     similar = (
-        keyed.join(other, ["city", "rest"]).where((F.col("name") != F.col("other_name")) & (F.col("customer_id") > F.col("same_as")))
+        keyed.join(other.hint("merge"), ["city", "rest"]).where((F.col("name") != F.col("other_name")) & (F.col("customer_id") > F.col("same_as")))
         .where(F.levenshtein("name", "other_name") == 1).select("customer_id", "same_as", F.lit("similar name").alias("matched_on")).distinct()
     )
     return same(["email"], "email").unionByName(same(["name", "city"], "name")).unionByName(similar)
