@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import xxhash
 
 from vendalake.llm.blocks import block_masks
 from vendalake.llm.graph import smallest_labels
+from vendalake.operators import graph
 from vendalake.operators.graph import connected_components
 from vendalake.llm.near_dedup import close_pairs, near_duplicates, text_fingerprint
 
@@ -60,6 +62,25 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert smallest_labels(5, np.array([4, 2]), np.array([2, 1])).tolist() == [0, 1, 1, 3, 1]
 
 
+@pytest.mark.parametrize("last", [0, 40])
+def test_components_merged_across_tasks(spark, last):
+    links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1100)] + [(-3, -7)]
+    with patch.object(graph, "LAST_LINKS", last):
+        got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == reachable({n for link in links for n in link}, links)
+
+
+def test_long_chains_take_no_more_jobs_than_a_single_link(spark):
+    """The driver keeps a record of every job, so jobs by the hundred fill its memory."""
+    jobs = []
+    for length in (1, 2000):
+        spark.sparkContext.setJobGroup(f"chain of {length}", "")
+        assert connected_components(spark.range(length).selectExpr("id AS a", "id + 1 AS b")).where("component = 0").count() == length + 1
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain of {length}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0]
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(400)]

@@ -1,19 +1,5 @@
 """Connected parts of a graph small enough for one task."""
 
-from __future__ import annotations
+from vendalake.operators.graph import smallest_labels
 
-import numpy as np
-
-
-def smallest_labels(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes 0..count-1 linked by left[i]-right[i]: the smallest node each one reaches."""
-    labels = np.arange(count)
-    while True:
-        a, b = labels[left], labels[right]
-        apart = a != b
-        if not apart.any():
-            return labels
-        left, right = left[apart], right[apart]
-        np.minimum.at(labels, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-        while not np.array_equal(lower := labels[labels], labels):
-            labels = lower
+__all__ = ["smallest_labels"]
